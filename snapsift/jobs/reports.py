@@ -152,6 +152,10 @@ def slim_works_columns(spark: SparkSession, base: str) -> DataFrame:
     return S.slim_works_columns(_t(spark, base, "work_lines"))
 
 
+def infer_work_fields(spark: SparkSession, base: str) -> DataFrame:
+    return S.infer_top_level_fields(_t(spark, base, "work_lines"))
+
+
 def infer_entity_fields(spark: SparkSession, base: str) -> DataFrame:
     return S.infer_entity_fields(_t(spark, base, "entity_lines"))
 

@@ -70,12 +70,13 @@ def article_text(v: Column) -> Column:
     )
 
 
-def clean_articles(article_lines: DataFrame) -> DataFrame:
+def clean_articles(article_lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Cleaned export records, one per line, with ``id`` derived and values normalized."""
-    recs = with_article_id(article_records(article_lines))
+    recs = with_article_id(article_records(article_lines, keep_line=keep_line))
     return recs.select(
         "line_id",
         *(["file_name"] if "file_name" in recs.columns else []),
+        *(["line"] if keep_line else []),
         "id",
         "collection",
         *[normalize_date(F.col(f)).alias(f) for f in DATE_FIELDS],
@@ -84,15 +85,19 @@ def clean_articles(article_lines: DataFrame) -> DataFrame:
     )
 
 
-def one_per_id(cleaned: DataFrame) -> DataFrame:
+def one_per_id(cleaned: DataFrame, keep_null_id: bool = False) -> DataFrame:
     """One record per id, all values from the same record (the highest line id).
 
     ``max_by`` is a map-side-combinable aggregate, so an id exported many
-    times is reduced before the shuffle.
+    times is reduced before the shuffle.  Records without an id are dropped
+    unless ``keep_null_id``, which keeps one of them so a keyed writer can
+    refuse it.
     """
     cols = [c for c in cleaned.columns if c not in ("id", "line_id", "file_name")]
     payload = F.struct(*[F.col(c) for c in cols])
-    agg = cleaned.where(F.col("id").isNotNull()).groupBy("id").agg(F.max_by(payload, F.col("line_id")).alias("_r"))
+    if not keep_null_id:
+        cleaned = cleaned.where(F.col("id").isNotNull())
+    agg = cleaned.groupBy("id").agg(F.max_by(payload, F.col("line_id")).alias("_r"))
     return agg.select("id", *[F.col("_r").getField(c).alias(c) for c in cols])
 
 
@@ -180,13 +185,17 @@ def empty_value(v: Column) -> Column:
     return v.isNull() | ~F.coalesce(F.regexp_like(values, F.lit(_LEAF)), F.lit(False))
 
 
-def infer_article_fields_pruned(article_lines: DataFrame) -> DataFrame:
-    """Top-level fields holding a non-empty value somewhere, with how many lines hold one."""
+def field_fill(article_lines: DataFrame) -> DataFrame:
+    """Every top-level field of the valid lines with how many lines hold a non-empty value (maybe 0)."""
     parsed = F.from_json(F.col("line"), "map<string,variant>")
     recs = valid_lines(article_lines, [], keep=["line"])
     flat = recs.select(F.explode(parsed).alias("field", "value"))
-    flat = flat.where(~empty_value(F.col("value")))
-    return flat.groupBy("field").agg(F.count(F.lit(1)).alias("n_lines"))
+    return flat.groupBy("field").agg(F.count(F.when(~empty_value(F.col("value")), 1)).alias("n_lines"))
+
+
+def infer_article_fields_pruned(article_lines: DataFrame) -> DataFrame:
+    """Top-level fields holding a non-empty value somewhere, with how many lines hold one."""
+    return field_fill(article_lines).where(F.col("n_lines") > 0)
 
 
 __all__ = [

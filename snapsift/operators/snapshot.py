@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import lenient_timestamp
 from ..functions.jsontext import HEAVY_KEYS, drop_json_keys
+from ..functions.types import inferred_type
 from ..functions.records import folder_date, is_corrupt, is_object, parse_fields, value_kind
 from ..functions.years import parse_year_list, resolve_year
 from .articles import content_key
@@ -201,6 +202,20 @@ def slim_works_columns(work_lines: DataFrame, cols=HEAVY_KEYS) -> DataFrame:
     return pairs.groupBy(F.col("field").alias("column")).agg(F.count(F.when(filled, 1)).alias("n_lines"))
 
 
+def infer_top_level_fields(lines: DataFrame) -> DataFrame:
+    """Each top-level key (case-sensitive) with the lines filling it and the Spark type inferred for it.
+
+    Value shapes are merged by variant schema aggregation, which combines
+    map-side; only one schema text per key reaches the final task.
+    """
+    pairs = _top_level(lines)
+    agg = pairs.groupBy("field").agg(
+        F.count(F.when(value_kind(F.col("value")) != "null", 1)).alias("n_lines"),
+        F.schema_of_variant_agg("value").alias("_schema"),
+    )
+    return agg.select("field", "n_lines", inferred_type(F.col("_schema")).alias("spark_type"))
+
+
 def infer_entity_fields(entity_lines: DataFrame) -> DataFrame:
     """Per entity and top-level field: lines holding a value and the JSON kinds seen."""
     pairs = _top_level(entity_lines).withColumn("kind", value_kind(F.col("value")))
