@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analytics as A
+from ..operators import graph as G
+from ..operators import learn as L
+from ..operators import similarity as M
 from ..operators import articles as R
 from ..operators import index as I
 from ..operators import snapshot as S
@@ -109,6 +112,32 @@ def rebuild_abstract_text(spark: SparkSession, base: str) -> DataFrame:
     return out.where(F.col("n_words") > 0)
 
 
+def coauthor_components(spark: SparkSession, base: str) -> DataFrame:
+    return G.coauthor_components(_t(spark, base, "work_lines"))
+
+
+def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
+    return M.near_duplicate_titles(_t(spark, base, "work_lines"))
+
+
+def classify_work_type(spark: SparkSession, base: str) -> DataFrame:
+    return L.classify_work_type(_t(spark, base, "work_lines"))
+
+
+def predict_missing_language(spark: SparkSession, base: str) -> DataFrame:
+    return L.predict_missing_language(_t(spark, base, "work_lines"))
+
+
+def preview_works(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    """Five loaded works (lowest line ids) with id, display name and publication year."""
+    from ..plans.loads import work_documents
+    from ..operators.works import valid_lines
+
+    valid = valid_lines(_t(spark, base, "work_lines"), [], keep=["line"])
+    docs = work_documents(valid.select("line_id", "line"))
+    return docs.orderBy("line_id").limit(n).select("id", "display_name", "pub_year")
+
+
 # --- raw lines: parsing, validity and layout ---------------------------------------------
 
 
