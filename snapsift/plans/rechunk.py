@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.files import relative_path, scan_raw_lines
-from .split import _fs
+from .split import NO_SUCCESS_MARKER, _fs
 
 FOLDER_COL = "_folder"
 
@@ -34,6 +34,7 @@ def rechunk_jsonl(
         .option("compression", "gzip")
         .option("zlib.compress.level", "BEST_COMPRESSION")
         .option("maxRecordsPerFile", str(max_lines))
+        .option(NO_SUCCESS_MARKER, "false")
         .text(out)
     )
     fs, root = _fs(spark, out)
