@@ -293,4 +293,5 @@ def append_works_to_index(spark: SparkSession, base: str) -> DataFrame:
 def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
     """Bulk requests of at most 10,000 documents and 10 MiB for the article load."""
     lines = _t(spark, base, "article_lines").where(F.col("file_name").endswith(".json"))
-    return I.bulk_batches(I.article_documents(lines))
+    valid = W.valid_lines(lines, [], keep=["line", "file_name"])
+    return I.bulk_batches(I.load_documents(valid).where(F.col("id").isNotNull()))
