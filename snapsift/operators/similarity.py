@@ -39,9 +39,14 @@ def near_duplicate_titles(
     work_lines: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 5, min_words: int = 3
 ) -> DataFrame:
     cur = current_works(work_lines, ["title"]).where(F.col("title").isNotNull())
-    tokens = cur.select("id", title_word_list(F.col("title")).alias("tokens"))
+    # Exploding a one-element array keeps the word-count filter from being
+    # pushed below the Python tokenizer, which would run it twice.
+    tokens = cur.select("id", F.explode(F.array(title_word_list(F.col("title")))).alias("tokens"))
     sets = tokens.where(F.size("tokens") >= min_words).select("id", F.array_sort(F.array_distinct("tokens")).alias("words"))
     keyed = sets.select("id", "words", F.posexplode(minhash_bands(F.col("words"), bands, rows)).alias("band", "key"))
+    # Both sides of the self-join read one materialized copy from the shared
+    # checkpoint folder instead of recomputing the merge and the tokenizer.
+    keyed = keyed.checkpoint()
     a, b = keyed.alias("a"), keyed.alias("b")
     cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
     pairs = cand.select(
