@@ -67,23 +67,17 @@ def _author_ids(text: Column) -> Column:
 
 
 def distinct_authors_per_year(work_lines: DataFrame) -> DataFrame:
-    """Works and distinct author ids per year.
+    """Works and distinct author ids per year, exact, in one pass over the snapshot.
 
-    Distinct (year, author) pairs are formed first (a shuffle on both keys,
-    so a crowded year spreads over many tasks), then counted per year.
+    Both distinct counts are planned as one expand-and-aggregate: rows are
+    first reduced to distinct (year, work) and (year, author) keys, which
+    spread a crowded year over many tasks, and then counted per year.
     """
     cur = current_works(work_lines, derived={"authors": _author_ids(F.col("authorships"))}, fields=["authorships"])
     cur = cur.where(F.col("pub_year").isNotNull())
-    works = cur.groupBy("pub_year").agg(F.count(F.lit(1)).alias("n_works"))
-    pairs = (
-        cur.select("pub_year", F.explode("authors").alias("author_id"))
-        .where(F.col("author_id").isNotNull())
-        .distinct()
-        .groupBy("pub_year")
-        .agg(F.count(F.lit(1)).alias("n_authors"))
-    )
-    return works.join(pairs, "pub_year", "left").select(
-        "pub_year", "n_works", F.coalesce("n_authors", F.lit(0)).cast("bigint").alias("n_authors")
+    flat = cur.select("pub_year", "id", F.explode_outer("authors").alias("author_id"))
+    return flat.groupBy("pub_year").agg(
+        F.count_distinct("id").alias("n_works"), F.count_distinct("author_id").alias("n_authors")
     )
 
 
@@ -166,11 +160,11 @@ def author_name_variants(work_lines: DataFrame) -> DataFrame:
     cur = current_works(work_lines, fields=["authorships"], derived={"named": named})
     flat = cur.select("id", F.explode("named").alias("a")).select("id", "a.author_id", "a.name")
     flat = flat.where(F.col("author_id").isNotNull() & F.col("name").isNotNull())
-    # Distinct (author, name) first so the Python name folding runs once per spelling.
-    names = flat.select("author_id", "name").distinct().withColumn("key", name_key(F.col("name")))
-    variants = names.groupBy("author_id").agg(F.count_distinct("key").alias("n_variants"))
-    works = flat.groupBy("author_id").agg(F.count_distinct("id").alias("n_works"))
-    return variants.where(F.col("n_variants") >= 2).join(works, "author_id")
+    keyed = flat.withColumn("key", name_key(F.col("name")))
+    agg = keyed.groupBy("author_id").agg(
+        F.count_distinct("key").alias("n_variants"), F.count_distinct("id").alias("n_works")
+    )
+    return agg.where(F.col("n_variants") >= 2)
 
 
 def _work_concepts(work_lines: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def _tagged_lines(work_lines: DataFrame, entity_lines: DataFrame, article_lines:
 def quarantine_corrupt_lines(work_lines: DataFrame, entity_lines: DataFrame, article_lines: DataFrame) -> DataFrame:
     """Non-blank lines that do not parse as one JSON object, with where they came from."""
     lines = _tagged_lines(work_lines, entity_lines, article_lines)
-    parsed = parse_fields("line", [])
-    return lines.where(is_corrupt(F.col("line"), parsed))
+    tagged = lines.select("*", F.explode(F.array(parse_fields("line", []))).alias("_p"))
+    return tagged.where(is_corrupt(F.col("line"), F.col("_p"))).drop("_p")
 
 
 def exact_duplicate_lines(work_lines: DataFrame, entity_lines: DataFrame, article_lines: DataFrame) -> DataFrame:
@@ -219,11 +219,10 @@ def infer_top_level_fields(lines: DataFrame) -> DataFrame:
 def infer_entity_fields(entity_lines: DataFrame) -> DataFrame:
     """Per entity and top-level field: lines holding a value and the JSON kinds seen."""
     pairs = _top_level(entity_lines).withColumn("kind", value_kind(F.col("value")))
-    filled = pairs.where(F.col("kind") != "null")
-    agg = pairs.groupBy("entity", "field").agg(F.count(F.when(F.col("kind") != "null", 1)).alias("n_lines"))
-    kinds = filled.groupBy("entity", "field").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-    out = agg.join(kinds, ["entity", "field"], "left")
-    return out.select("entity", "field", "n_lines", F.coalesce("kinds", F.array().cast("array<string>")).alias("kinds"))
+    filled = F.when(F.col("kind") != "null", F.col("kind"))
+    return pairs.groupBy("entity", "field").agg(
+        F.count(filled).alias("n_lines"), F.sort_array(F.collect_set(filled)).alias("kinds")
+    )
 
 
 def profile_lines(work_lines: DataFrame, drop=HEAVY_KEYS) -> DataFrame:
