@@ -45,3 +45,31 @@ def infer_fields(spark: SparkSession, path: str, pattern: str = "*/*.gz") -> Dat
         spark.conf.set("spark.sql.caseSensitive", previous)
     rows = [(f.name, int(counts[f"c{i}"]), f.dataType.simpleString()) for i, f in enumerate(fields)]
     return spark.createDataFrame(rows, "field string, n_lines bigint, spark_type string")
+
+
+def reconcile_files(spark: SparkSession, manifest: DataFrame, root: str, prefix: str, pattern: str = "*/*/*") -> DataFrame:
+    """Delivered part files under ``root`` against manifest rows (``url``, ``record_count``, ``content_length``).
+
+    Status per path: ``missing``, ``unlisted``, ``size_mismatch`` (stated
+    compressed bytes differ from the file's), ``count_mismatch`` or ``ok``.
+    """
+    glob = f"{root.rstrip('/')}/{pattern}"
+    sizes = spark.read.format("binaryFile").load(glob).select(
+        relative_path(F.col("path"), root).alias("part_path"), F.col("length").alias("actual_bytes")
+    )
+    counts = part_line_counts(spark, root, pattern).select("part_path", F.col("n_lines").alias("actual_count"))
+    delivered = sizes.join(counts, "part_path", "left")
+    listed = manifest.select(
+        F.when(F.col("url").startswith(prefix), F.expr(f"substring(url, {len(prefix) + 1})")).otherwise(F.col("url")).alias("part_path"),
+        F.col("record_count").alias("listed_count"),
+        F.col("content_length").alias("listed_bytes"),
+    )
+    both = listed.join(delivered, "part_path", "full_outer")
+    status = (
+        F.when(F.col("actual_bytes").isNull(), F.lit("missing"))
+        .when(F.col("listed_count").isNull(), F.lit("unlisted"))
+        .when(F.col("listed_bytes") != F.col("actual_bytes"), F.lit("size_mismatch"))
+        .when(F.col("listed_count") != F.col("actual_count"), F.lit("count_mismatch"))
+        .otherwise(F.lit("ok"))
+    )
+    return both.select("part_path", status.alias("status"), "listed_count", "actual_count", "listed_bytes", "actual_bytes")

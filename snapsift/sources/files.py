@@ -62,3 +62,18 @@ def scan_jsonl_gz(
 def scan_jsonl_pruned(spark: SparkSession, path: str, pattern: str = "*.json") -> DataFrame:
     """JSON Lines by glob, omitting fields that never hold a value."""
     return spark.read.option("dropFieldIfAllNull", "true").json(_glob(path, pattern))
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A snapshot manifest file (one multi-line JSON object with ``entries``) as flat rows.
+
+    Columns: ``url``, ``entity`` (the folder after ``data/``), ``content_length``, ``record_count``.
+    """
+    raw = spark.read.option("multiLine", "true").json(path)
+    entries = raw.select(F.inline("entries"))
+    return entries.select(
+        "url",
+        F.regexp_extract("url", r"/data/([^/]+)/", 1).alias("entity"),
+        F.col("meta.content_length").cast("bigint").alias("content_length"),
+        F.col("meta.record_count").cast("bigint").alias("record_count"),
+    )

@@ -97,3 +97,48 @@ def test_load_works_documents(spark, tmp):
     assert len(docs) == 6 and all("abstract_inverted_index" not in d for d in docs)
     w2 = next(d for d in docs if d["id"] == "W2")
     assert w2["display_name"] == "Ünïcode" and w2["pub_year"] is None if "pub_year" in w2 else True
+
+
+def test_manifest_reconcile_statuses(spark, tmp):
+    from snapsift.plans.inventory import reconcile_files
+    from snapsift.sources.files import read_manifest
+
+    root = os.path.join(tmp, "snap")
+    write_gz(root, "works/updated_date=2020-01-01/part_0000.gz", ["{}", "{}"])
+    write_gz(root, "works/updated_date=2020-01-01/part_0001.gz", ["{}"])
+    write_gz(root, "works/updated_date=2020-01-02/part_0000.gz", ["{}"])
+    write_gz(root, "works/updated_date=2020-01-03/part_0000.gz", ["{}"])
+    def size(rel):
+        return os.path.getsize(os.path.join(root, rel))
+
+    p = "s3://bucket/data/"
+    entries = [
+        {"url": p + "works/updated_date=2020-01-01/part_0000.gz", "meta": {"content_length": size("works/updated_date=2020-01-01/part_0000.gz"), "record_count": 2}},
+        {"url": p + "works/updated_date=2020-01-01/part_0001.gz", "meta": {"content_length": size("works/updated_date=2020-01-01/part_0001.gz"), "record_count": 5}},
+        {"url": p + "works/updated_date=2020-01-02/part_0000.gz", "meta": {"content_length": 1, "record_count": 1}},
+        {"url": p + "works/updated_date=2020-01-09/part_0000.gz", "meta": {"content_length": 10, "record_count": 3}},
+    ]
+    mpath = os.path.join(tmp, "manifest")
+    with open(mpath, "w") as fh:
+        json.dump({"entries": entries, "meta": {"content_length": 0, "record_count": 0}}, fh, indent=2)
+    manifest = read_manifest(spark, mpath)
+    assert {r.entity for r in manifest.collect()} == {"works"}
+    got = {r.part_path.split("/", 1)[1]: r.status for r in reconcile_files(spark, manifest, root, p).collect()}
+    assert got == {
+        "updated_date=2020-01-01/part_0000.gz": "ok",
+        "updated_date=2020-01-01/part_0001.gz": "count_mismatch",
+        "updated_date=2020-01-02/part_0000.gz": "size_mismatch",
+        "updated_date=2020-01-03/part_0000.gz": "unlisted",
+        "updated_date=2020-01-09/part_0000.gz": "missing",
+    }
+
+
+def test_load_raw_keeps_document_dates(spark, tmp):
+    from snapsift.plans.loads import load_raw
+
+    root, target = os.path.join(tmp, "raw"), os.path.join(tmp, "index")
+    write_gz(root, "publishers/updated_date=2020-01-01/part_0000.gz", [json.dumps({"id": "P1", "updated_date": "2019-05-05T10:00:00"}), "bad"])
+    report = load_raw(spark, root, target, "raw_publishers")
+    assert (report.n_documents, report.n_corrupt) == (1, 1)
+    (doc,) = [json.loads(r.doc) for r in read_index(spark, target, "raw_publishers").collect()]
+    assert doc == {"id": "P1", "updated_date": "2019-05-05T10:00:00"}

@@ -1,0 +1,31 @@
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from snapsift.operators import frames as P
+
+
+def test_frame_article_cleaning(spark):
+    # Made-up export records for the test.
+    rows = [
+        '{"_id": {"$oid": "a1"}, "publication_date": {"$date": "2021-04-14T01:54:30.642Z"}, '
+        '"processing_date": {"$date": "2020-10-29T10:35:56.472Z"}, "article": {"v1": 1}, "abstract_inverted_index": {}}',
+        '{"_id": {"$oid": "a2"}, "publication_date": {"$date": null}, "processing_date": {"$date": "junk"}, "article": {"v2": "x"}}',
+    ]
+    df = spark.read.json(spark.sparkContext.parallelize(rows, 1))
+    out = P.wrap_iso_date(P.normalize_dates(P.stringify_nested(P.derive_id(P.drop_columns(df)))))
+    got = {r.id: (r.publication_date, r.processing_date, r.article) for r in out.collect()}
+    assert got["a1"][0] == dt.datetime(2021, 4, 14, 1, 54, 30, 642000)
+    assert got["a1"][1].date == "2020-10-29T10:35:56Z"
+    assert got["a2"][0] is None and got["a2"][1] is None
+    assert "abstract_inverted_index" not in out.columns and "_id" not in out.columns
+
+
+def test_frame_works_steps(spark):
+    df = spark.createDataFrame([("W1", "A", "2021-05-01"), ("W2", "B", None)], "id string, display_name string, publication_date string")
+    out = P.add_year(P.cast_timestamps(df))
+    assert sorted((r.id, r.pub_year) for r in out.collect()) == [("W1", 2021), ("W2", None)]
+    assert [r.pub_year for r in P.distinct_years(P.filter_known_year(out, "pub_year"), "pub_year").collect()] == [2021]
+    assert P.filter_years(out, "pub_year", "2021").count() == 1
+    assert P.profile(df).first().n_records == 2
+    assert P.preview(out, order="id").columns == ["id", "display_name", "pub_year"]
