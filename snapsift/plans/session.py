@@ -30,7 +30,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Arrow UDFs and the index writer are pickled by reference to their module,
+    Arrow UDFs and the index writer are pickled by module name,
     so executors must be able to import ``snapsift``.
     """
     app = spark.sparkContext.applicationId
