@@ -295,3 +295,18 @@ def bulk_batches(spark: SparkSession, base: str) -> DataFrame:
     lines = _t(spark, base, "article_lines").where(F.col("file_name").endswith(".json"))
     valid = W.valid_lines(lines, [], keep=["line", "file_name"])
     return I.bulk_batches(I.load_documents(valid).where(F.col("id").isNotNull()))
+
+
+def author_works_count_check(spark: SparkSession, base: str) -> DataFrame:
+    return A.author_works_count_check(_t(spark, base, "work_lines"), _t(spark, base, "entity_lines"))
+
+
+def index_stale_documents(spark: SparkSession, base: str) -> DataFrame:
+    return I.index_stale_documents(_t(spark, base, "indexed_docs"), _t(spark, base, "work_lines"))
+
+
+def part_size_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Listed part sizes per entity against the session's input partition size."""
+    manifest = _t(spark, base, "snapshot_manifest")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
+    return S.part_size_profile(manifest, int(str(split).rstrip("b").rstrip("B")))

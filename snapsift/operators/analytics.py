@@ -225,3 +225,20 @@ def entity_counts_by_year(entity_lines: DataFrame) -> DataFrame:
     return flat.groupBy("entity", "year").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("works_count").cast("bigint").alias("works_count")
     )
+
+
+def author_works_count_check(work_lines: DataFrame, entity_lines: DataFrame) -> DataFrame:
+    """Each current author record's stated ``works_count`` against the current works listing the author.
+
+    Columns: ``author_id``, ``stated_works`` (may be null), ``listed_works``
+    (distinct current works whose authorships name the author), ``difference``.
+    """
+    ids = F.array_distinct(F.transform(authorships(F.col("authorships")), lambda a: a["author"]["id"]))
+    cur = current_works(work_lines, fields=["authorships"], derived={"authors": ids})
+    listed = cur.select(F.explode("authors").alias("author_id")).where(F.col("author_id").isNotNull())
+    listed = listed.groupBy("author_id").agg(F.count(F.lit(1)).alias("listed_works"))
+    authors = current_entities(entity_lines.where(F.col("entity") == "authors"), ["works_count"]).select(
+        F.col("id").alias("author_id"), json_int(F.col("works_count")).alias("stated_works")
+    )
+    out = authors.join(listed, "author_id", "left").withColumn("listed_works", F.coalesce("listed_works", F.lit(0)))
+    return out.withColumn("difference", F.col("stated_works") - F.col("listed_works"))

@@ -298,3 +298,21 @@ def arrival_bursts(arrivals: DataFrame, gap: str = "30 minutes") -> DataFrame:
         F.count_distinct("part_path").alias("n_parts"),
     )
     return agg.select("entity", "burst_start", "burst_end", "n_events", "n_parts")
+
+
+def part_size_profile(manifest: DataFrame, split_bytes: int) -> DataFrame:
+    """Per entity: listed parts, bytes, the largest part, and parts larger than ``split_bytes``.
+
+    Gzip parts cannot be split, so each part over the input partition size
+    is one oversized task; ``min_tasks`` is the task count if such parts were
+    re-chunked to at most ``split_bytes`` each.
+    """
+    listed = listed_parts(manifest)
+    over = F.col("content_length") > split_bytes
+    return listed.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_parts"),
+        F.sum("content_length").cast("bigint").alias("total_bytes"),
+        F.max("content_length").alias("max_bytes"),
+        F.count(F.when(over, 1)).alias("n_oversized"),
+        F.sum(F.greatest(F.lit(1), F.ceil(F.col("content_length") / F.lit(split_bytes)))).cast("bigint").alias("min_tasks"),
+    )

@@ -98,3 +98,28 @@ def test_current_works_matches_brute_force(spark, data_dir):
             best[r.id] = (order, r.line_id)
     got = {r.id: r.line_id for r in current_works(wl).select("id", "line_id").collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_author_count_check_and_stale_documents(spark):
+    rows = [
+        (1, "updated_date=2020-01-01", w(id="W1", display_name="Old", authorships=[{"author": {"id": "A1"}}, {"author": {"id": "A1"}}])),
+        (2, "updated_date=2021-01-01", w(id="W1", display_name="New", authorships=[{"author": {"id": "A1"}}])),
+        (3, "updated_date=2021-01-01", w(id="W2", display_name="Same", authorships=[{"author": {"id": "A1"}}, {"author": {"id": "A2"}}])),
+    ]
+    wl = _lines(spark, rows)
+    el = spark.createDataFrame(
+        [(10, "authors", "updated_date=2021-01-01", "part_0000.gz", 0, w(id="A1", works_count="5")),
+         (11, "authors", "updated_date=2021-01-01", "part_0000.gz", 1, w(id="A3", works_count=1))],
+        "line_id long, entity string, folder string, part_name string, line_no long, line string",
+    )
+    got = {r.author_id: (r.stated_works, r.listed_works, r.difference) for r in A.author_works_count_check(wl, el).collect()}
+    assert got == {"A1": (5, 2, 3), "A3": (1, 0, 1)}
+    from snapsift.operators.index import index_stale_documents
+
+    docs = spark.createDataFrame(
+        [("raw_works", "d1", w(id="W1", display_name="Old")), ("raw_works", "d2", w(id="W2", display_name="Same")),
+         ("articles", "d3", w(id="W1", display_name="x"))],
+        "index_name string, doc_id string, body string",
+    )
+    stale = [(r.doc_id, r.indexed_name, r.current_name) for r in index_stale_documents(docs, wl).collect()]
+    assert stale == [("d1", "Old", "New")]
