@@ -8,6 +8,14 @@ no returned pair is below the threshold.  With 12 bands of 5 rows a pair at
 similarity 0.8 is a candidate with probability 1 - (1 - 0.8**5)**12, about
 0.99; pairs far below the threshold rarely share a band, so the candidate
 join stays close to the output size.
+
+Works with the same word set are collapsed before hashing: banding and
+verification run once per distinct set, so a title shared by a large share
+of the works (a recurring "table of contents") adds no candidate pairs.  Its
+works still pair with each other at similarity 1, and the set pairs that
+pass verification are expanded to the works that carry each set; both
+expansions are equi-joins on the set, which adaptive execution splits when
+one set is hot.
 """
 
 from __future__ import annotations
@@ -43,13 +51,29 @@ def near_duplicate_titles(
     # pushed below the Python tokenizer, which would run it twice.
     tokens = cur.select("id", F.explode(F.array(title_word_list(F.col("title")))).alias("tokens"))
     sets = tokens.where(F.size("tokens") >= min_words).select("id", F.array_sort(F.array_distinct("tokens")).alias("words"))
-    keyed = sets.select("id", "words", F.posexplode(minhash_bands(F.col("words"), bands, rows)).alias("band", "key"))
-    # Both sides of the self-join read one materialized copy from the shared
-    # checkpoint folder instead of recomputing the merge and the tokenizer.
+    # The merge and the tokenizer run once; the band keys and both
+    # expansions read this copy from the checkpoint folder.
+    sets = sets.checkpoint()
+    keyed = sets.select("words").distinct().select("words", F.posexplode(minhash_bands(F.col("words"), bands, rows)).alias("band", "key"))
+    # Both sides of the self-join read one copy of the band keys.
     keyed = keyed.checkpoint()
     a, b = keyed.alias("a"), keyed.alias("b")
-    cand = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
-    pairs = cand.select(
-        F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), jaccard(F.col("a.words"), F.col("b.words")).alias("similarity")
-    ).dropDuplicates(["id_a", "id_b"])
-    return pairs.where(F.col("similarity") >= threshold)
+    cand = a.join(
+        b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.words") < F.col("b.words"))
+    )
+    set_pairs = (
+        cand.select(F.col("a.words").alias("words_a"), F.col("b.words").alias("words_b"))
+        .distinct()
+        .select("words_a", "words_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+    x, y = sets.alias("x"), sets.alias("y")
+    across = (
+        set_pairs.join(x, F.col("words_a") == F.col("x.words"))
+        .join(y, F.col("words_b") == F.col("y.words"))
+        .select(F.least("x.id", "y.id").alias("id_a"), F.greatest("x.id", "y.id").alias("id_b"), "similarity")
+    )
+    same = x.join(y, (F.col("x.words") == F.col("y.words")) & (F.col("x.id") < F.col("y.id"))).select(
+        F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(1.0).alias("similarity")
+    )
+    return across.unionByName(same)

@@ -1,3 +1,4 @@
+import json
 import itertools
 import random
 
@@ -43,3 +44,35 @@ def test_near_duplicates_against_all_pairs(spark, data_dir):
     assert all(s >= 0.8 for s in got.values())
     assert set(got) <= want
     assert len(set(got) & want) >= 0.95 * len(want)
+
+
+def test_near_duplicates_with_a_hot_title(spark):
+    # Made-up works: a third share one title, with near and far variants,
+    # punctuation and case changes, short and missing titles, and a repeated version.
+    hot = "Table of Contents and Editorial Board"
+    titles = {f"H{i:02d}": hot for i in range(30)}
+    titles.update({f"P{i:02d}": hot.upper() + "!" for i in range(5)})
+    titles.update({f"V{i:02d}": hot + f" issue{i}" for i in range(5)})
+    titles.update({f"F{i:02d}": f"unrelated study number {i} of coral reefs" for i in range(40)})
+    titles.update({"S01": "Short one", "S02": "short one", "E01": "", "U01": "Ünïcödé ﬁeld notes on reefs"})
+    rows = [(n, "updated_date=2020-01-01", json.dumps({"id": i, "title": t}))
+            for n, (i, t) in enumerate(sorted(titles.items()))]
+    rows.append((len(rows), "updated_date=2020-01-01", json.dumps({"id": "N01", "title": None})))
+    rows.append((len(rows), "updated_date=2019-01-01", json.dumps({"id": "H00", "title": "older version"})))
+    wl = spark.createDataFrame(
+        [(i, f, "part_0000.gz", 0, line) for i, f, line in rows],
+        "line_id long, folder string, part_name string, line_no long, line string",
+    )
+    sets = {i: set(title_words(t)) for i, t in titles.items() if len(set(title_words(t))) >= 3}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if j >= 0.8:
+            want[(a, b)] = j
+    got = near_duplicate_titles(wl).collect()
+    assert len(got) == len({(r.id_a, r.id_b) for r in got})
+    got = {(r.id_a, r.id_b): r.similarity for r in got}
+    assert set(got) <= set(want)
+    assert len(got) >= 0.95 * len(want)
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
+    assert len(want) > 35 * 34 // 2
