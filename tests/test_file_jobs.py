@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapsift.functions.jsontext import drop_keys_text
+from snapsift.operators.snapshot import profile_lines
 from snapsift.plans.inventory import part_line_counts
 from snapsift.plans.loads import load_works
 from snapsift.plans.rechunk import rechunk_jsonl
 from snapsift.plans.split import split_by_year
 from snapsift.sinks.index import read_index
+from snapsift.sources.files import scan_raw_lines
 
 
 def write_gz(root, rel, lines):
@@ -61,7 +63,6 @@ def test_split_layout_and_overwrite(spark, tmp):
 
 def test_split_plan_has_no_shuffle(spark, tmp):
     from snapsift.functions.years import resolve_year
-    from snapsift.sources.files import scan_raw_lines
 
     src = os.path.join(tmp, "src")
     snapshot(src)
@@ -93,6 +94,9 @@ def test_load_works_documents(spark, tmp):
     report = load_works(spark, src, target, pattern="*/*.gz")
     assert (report.n_documents, report.n_corrupt) == (6, 1)
     assert "abstract_inverted_index" not in report.columns and "_corrupt_record" in report.columns
+    profiled = profile_lines(scan_raw_lines(spark, src, "*/*.gz")).first()
+    assert report.columns == list(profiled["columns"])
+    assert report.n_documents + report.n_corrupt == profiled["n_records"] and len(report.preview) == 5
     docs = [json.loads(r.doc) for r in read_index(spark, target, "works").collect()]
     assert len(docs) == 6 and all("abstract_inverted_index" not in d for d in docs)
     w2 = next(d for d in docs if d["id"] == "W2")
