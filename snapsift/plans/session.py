@@ -10,10 +10,11 @@ Jobs do not create sessions; they adjust the caller's session once:
 
 from __future__ import annotations
 
+import io
 import os
-import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -30,16 +31,31 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Arrow UDFs and the index writer are pickled by module name,
-    so executors must be able to import ``snapsift``.
+    Arrow UDFs and the index writer are pickled by module name, so executors
+    must be able to import ``snapsift``.  The package is zipped in memory,
+    written to the shared checkpoint folder and added from there.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="snapsift-pkg-")
-    archive = shutil.make_archive(os.path.join(folder, "snapsift"), "zip", os.path.dirname(root), "snapsift")
-    spark.sparkContext.addPyFile(archive)
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    parent = os.path.dirname(package)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, subfolders, files in os.walk(package):
+            subfolders[:] = [d for d in subfolders if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    path = f"{shared_dir(spark, 'package')}/snapsift.zip"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(buf.getvalue())
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(path)
     _SHIPPED.add(app)
 
 
