@@ -168,11 +168,23 @@ def drop_heavy_field(work_lines: DataFrame, keys=HEAVY_KEYS) -> DataFrame:
     return work_lines.select("line_id", drop_json_keys(F.col("line"), keys).alias("line"))
 
 
+# monotonically_increasing_id puts the task number above the low 33 bits.
+_ROW_BITS = 33
+
+
 def work_change_log(work_lines: DataFrame) -> DataFrame:
     """Inserts, updates and unchanged re-deliveries of each work, in version order.
 
     A line's content is its parsed value without the heavy abstract field,
     compared as a fingerprint of the key-sorted value.
+
+    Versions are put in order by one global sort on (id, folder date,
+    updated time, line id).  That key is unique, so the range partitioner
+    spreads the versions of a very frequent id over many tasks instead of
+    one.  Each sorted row gets its position, and its predecessor is found by
+    an equi-join on position: the row before it in its task, or for a
+    task's first row the last row of the nearest earlier task.  A line is an
+    insert when its predecessor belongs to another id (or there is none).
     """
     valid = valid_lines(work_lines, ["id", "updated_date"], keep=["line"]).where(F.col("id").isNotNull())
     valid = valid.select(
@@ -180,11 +192,28 @@ def work_change_log(work_lines: DataFrame) -> DataFrame:
         lenient_timestamp(F.col("updated_date")).alias("updated_ts"),
         content_key(F.col("line"), HEAVY_KEYS).alias("content"),
     )
-    w = Window.partitionBy("id").orderBy(F.asc_nulls_first("folder_date"), F.asc_nulls_first("updated_ts"), "line_id")
-    prev = F.lag("content").over(w)
-    first = F.row_number().over(w) == 1
-    change = F.when(first, F.lit("insert")).when(prev == F.col("content"), F.lit("unchanged")).otherwise(F.lit("update"))
-    return valid.select("line_id", "id", "folder_date", change.alias("change"))
+    # The lines are parsed once; the sort's sampling pass and the sort read
+    # this narrow copy.
+    valid = valid.checkpoint()
+    ordered = valid.orderBy(F.asc("id"), F.asc_nulls_first("folder_date"), F.asc_nulls_first("updated_ts"), F.asc("line_id"))
+    # Positions are fixed once by writing them to the checkpoint folder.
+    ranked = ordered.select("line_id", "id", "folder_date", "content", F.monotonically_increasing_id().alias("pos")).checkpoint()
+    task = F.shiftright(F.col("pos"), _ROW_BITS)
+    # One row per non-empty task of the sort, so its size is bounded by the task count.
+    ends = ranked.groupBy(task.alias("task")).agg(F.max("pos").alias("last_pos"))
+    starts = ends.select("task", F.lag("last_pos").over(Window.orderBy("task")).alias("before_task"))
+    first_in_task = F.col("pos") == F.shiftleft(task, _ROW_BITS)
+    located = ranked.join(F.broadcast(starts), task == starts.task, "left").select(
+        "line_id", "id", "folder_date", "content", F.when(first_in_task, F.col("before_task")).otherwise(F.col("pos") - 1).alias("prev_pos")
+    )
+    prev = ranked.select(F.col("pos").alias("prev_pos"), F.col("id").alias("prev_id"), F.col("content").alias("prev_content"))
+    paired = located.join(prev, "prev_pos", "left")
+    change = (
+        F.when(F.col("prev_id").isNull() | (F.col("prev_id") != F.col("id")), F.lit("insert"))
+        .when(F.col("prev_content") == F.col("content"), F.lit("unchanged"))
+        .otherwise(F.lit("update"))
+    )
+    return paired.select("line_id", "id", "folder_date", change.alias("change"))
 
 
 def _top_level(lines: DataFrame) -> DataFrame:

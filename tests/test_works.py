@@ -123,3 +123,43 @@ def test_author_count_check_and_stale_documents(spark):
     )
     stale = [(r.doc_id, r.indexed_name, r.current_name) for r in index_stale_documents(docs, wl).collect()]
     assert stale == [("d1", "Old", "New")]
+
+
+def test_change_log_with_a_hot_id_matches_brute_force(spark):
+    # Made-up works: one id carries most of the versions, so its versions
+    # span several sort tasks; others have a few versions, bad lines and no id.
+    rows, n = [], 0
+    for i in range(400):
+        doc = {"id": "H", "title": f"t{i // 3}", "updated_date": None if i % 7 == 0 else f"2020-01-01T00:00:{i % 50:02d}"}
+        if i % 5 == 0:
+            doc = {"abstract_inverted_index": {"w": [i]}, **dict(reversed(list(doc.items())))}
+        rows.append((n, f"updated_date=2020-{1 + i % 12:02d}-01", json.dumps(doc)))
+        n += 1
+    for k in range(30):
+        for v in range(k % 3 + 1):
+            rows.append((n, f"updated_date=2021-0{1 + v}-01", w(id=f"W{k:02d}", title="same" if v < 2 else "changed")))
+            n += 1
+    rows += [(n, "updated_date=2021-01-01", '{"id": "W00", "title"'), (n + 1, "updated_date=2021-01-01", w(title="no id"))]
+    want, by_id = {}, {}
+    for line_id, folder, line in rows:
+        try:
+            doc = json.loads(line)
+        except ValueError:
+            continue
+        if doc.get("id") is None:
+            continue
+        u = doc.get("updated_date")
+        by_id.setdefault(doc["id"], []).append(((folder, (0, "") if u is None else (1, u), line_id), line_id, doc))
+    for versions in by_id.values():
+        prev = None
+        for _, line_id, doc in sorted(versions, key=lambda v: v[0]):
+            body = {k: v for k, v in doc.items() if k != "abstract_inverted_index"}
+            want[line_id] = "insert" if prev is None else "unchanged" if body == prev else "update"
+            prev = body
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.line_id: r.change for r in work_change_log(_lines(spark, rows)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == want
+    assert {"insert", "update", "unchanged"} == set(want.values())
