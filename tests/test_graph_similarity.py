@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from snapsift.functions.text import title_words
-from snapsift.operators.graph import connected_components
+from snapsift.operators.graph import coauthor_components, connected_components
 from snapsift.operators.similarity import near_duplicate_titles
 from snapsift.operators.works import current_works
 
@@ -76,3 +76,37 @@ def test_near_duplicates_with_a_hot_title(spark):
     assert len(got) >= 0.95 * len(want)
     assert all(abs(got[k] - want[k]) < 1e-9 for k in got)
     assert len(want) > 35 * 34 // 2
+
+
+def test_coauthor_components_with_a_hot_author(spark):
+    # Made-up works: author A000 is on most works; a few small groups and
+    # solo authors stay apart; one work has a repeated author and one has none.
+    rng = random.Random(3)
+    works = [["A000", f"A{rng.randrange(1, 60):03d}"] for _ in range(80)]
+    works += [["B1", "B2"], ["B2", "B3"], ["C1"], ["C2", "C2"], [], ["D1", None]]
+    rows = [(i, "updated_date=2020-01-01", json.dumps({"id": f"W{i}", "authorships": [{"author": {"id": a}} for a in authors]}))
+            for i, authors in enumerate(works)]
+    wl = spark.createDataFrame(
+        [(i, f, "part_0000.gz", 0, line) for i, f, line in rows],
+        "line_id long, folder string, part_name string, line_no long, line string",
+    )
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for authors in works:
+        ids = [a for a in authors if a is not None]
+        for a in ids:
+            parent.setdefault(a, a)
+        for a in ids[1:]:
+            ra, rb = find(ids[0]), find(a)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for a in parent:
+        members.setdefault(find(a), []).append(a)
+    want = {a: (min(members[find(a)]), len(members[find(a)])) for a in parent}
+    got = {r.author_id: (r.component, r.component_size) for r in coauthor_components(wl).collect()}
+    assert got == want
