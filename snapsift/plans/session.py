@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -67,19 +68,28 @@ def use_snapshot_settings(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """The path of a fresh folder under the cluster's shared checkpoint folder.
 
-    The checkpoint folder (``spark.checkpoint.dir``) is the one place every
-    executor can read and write.  Only when the session names none, as in a
-    local test session, is one set under the system temporary folder.
+    The checkpoint folder (``spark.checkpoint.dir``) is the one place that every executor
+    and the driver can read and write.  A session on one machine may leave it unset and
+    gets a temporary folder; a cluster must name one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="snapsift-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder and read back.
+
+    Later steps then read files that outlive any executor instead of repeating the work,
+    and joins know the table's size.
+    """
+    path = f"{shared_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
