@@ -167,6 +167,7 @@ def extract_text(pages: DataFrame, many: int = MANY_PAGES, broadcast: int = BROA
     Blocks are joined by an empty line; white space within one becomes a single space.  A page
     without main text, or with null html, has an empty text.  Pages without a host form a site.
     """
+    pages = pages.select("page_id", "url", "html")
     known = saved(templates(pages, many).select(F.xxhash64("host", "hash").alias("key")), "templates")
     site = host(F.col("url"))
     if known.count() <= broadcast:

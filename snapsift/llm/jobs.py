@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapsift.plans.session import shared_dir
+from snapsift.plans.session import saved, shared_dir
 
-from . import html_text, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
+from . import digest_report, html_text, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
 from .shared import prepared
 
 
@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, from models that a quarter of them is held out of."""
-    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(4, 2))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", _held_out(4, 2).alias("held_out"))
     trees = language.train_languages(docs.where(~F.col("held_out")))
     return docs.withColumn("l", language.language(F.col("text"), trees)).select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
 
@@ -49,7 +49,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, from a model that a third of the labels is held out of."""
-    docs = _table(spark, tables_dir, "documents").withColumn("held_out", _held_out(3, 1))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
     labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.train_toxicity(docs.where(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id"))
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
@@ -58,7 +58,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and repetition counts of every document, and whether it is good enough to train on."""
-    judged = quality.judge_quality(_table(spark, tables_dir, "documents"))
+    votes = quality.voted(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    judged = quality.judge_votes(saved(votes, "votes"))
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "good", "kept")
 
 
@@ -93,3 +94,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes to meet their target weights."""
     mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similarity digest of every document, held against an edited copy and the next document."""
+    return digest_report.digest_report(_table(spark, tables_dir, "documents"))

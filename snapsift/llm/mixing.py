@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snapsift.plans.session import saved
 
-from .shared import WORD, unit_hash
+from .shared import WORD, unit_hash, with_row
 
 #: Documents that meet in one group of the reduction tree, on average.
 FAN_IN = 64
@@ -148,8 +148,6 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     Rows with equal ``doc_id`` and text share the copies that they got together.
     """
     plan = mix_sources(docs, weights).where("copies > 0")
-    key = F.xxhash64("doc_id", "source", "text_hash").alias("mix_key")
-    plan = plan.groupBy(key).agg(F.sum("copies").cast("int").alias("mix_copies"))
-    keyed = docs.withColumn("mix_key", F.xxhash64("doc_id", "source", F.xxhash64("text"))).dropDuplicates(["mix_key"])
-    taken = keyed.join(plan, "mix_key")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    plan = plan.groupBy(F.xxhash64("doc_id", "source", "text_hash").alias("key")).agg(F.sum("copies").cast("int").alias("copies"))
+    rows = with_row(docs, F.xxhash64("doc_id", "source", F.xxhash64("text")).alias("key")).dropDuplicates(["key"])
+    return rows.join(plan, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -28,7 +28,7 @@ SHARD = 100_000
 #: Distinct words whose tokens a worker remembers.
 WORDS_KEPT = 500_000
 
-PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
+PIECE = "piece: int, start: long, length: long, ids_crc32: long"
 
 
 class _WordTokens(dict):
@@ -58,19 +58,20 @@ def token_bytes(text: str | None, path: str) -> bytes:
     return b"".join([words[w] for w in (text or "").replace("\n", " ").split(" ")]) + END.to_bytes(4, "little")
 
 
-def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUENCE) -> Column:
-    """The pieces of a document, each but the last as long as a sequence."""
+def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUENCE, with_ids: bool = False) -> Column:
+    """The pieces of a document, each but the last as long as a sequence; ``ids`` only if asked for."""
     folder = tokenizer_dir
 
-    @F.pandas_udf(PIECES)
+    @F.pandas_udf(f"array<struct<{PIECE}{', ids: array<int>' * with_ids}>>")
     def cut(texts: pd.Series) -> pd.Series:
         path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
-        def of(text: str | None) -> list[tuple[int, int, int, int]]:
+        def of(text: str | None) -> list[tuple]:
             ids = token_bytes(text, path)
             step = 4 * sequence
             parts = [ids[i : i + step] for i in range(0, len(ids), step)]
-            return [(k, k * sequence, len(part) // 4, zlib.crc32(part)) for k, part in enumerate(parts)]
+            own = lambda part: (np.frombuffer(part, "<i4"),) * with_ids
+            return [(k, k * sequence, len(part) // 4, zlib.crc32(part), *own(part)) for k, part in enumerate(parts)]
 
         return texts.map(of)
 
@@ -109,15 +110,15 @@ def plan_slots(counts: dict[int, int], sequence: int = SEQUENCE) -> np.ndarray:
     return np.array(slots, np.int64).reshape(-1, 4)
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
     """Place every piece of every document (``doc_id``, ``text``) in a sequence.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and
-    ``offset``.  Null and empty texts consist of the end token.  Repeated rows are packed
+    ``offset``, and the piece's token ``ids`` if asked for.  Null and empty texts consist of the end token.  Repeated rows are packed
     one by one.  The vocabulary is read from ``tokenizer_dir``, by default the folder that
     the environment variable TOKENIZER_DIR names on the executors.
     """
-    cut = docs.select("doc_id", F.explode(pieces(F.col("text"), tokenizer_dir, sequence)).alias("p"))
+    cut = docs.select("doc_id", F.explode(pieces(F.col("text"), tokenizer_dir, sequence, with_ids)).alias("p"))
     cut = saved(cut.select("doc_id", "p.*"), "pieces")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}
     slots = plan_slots(counts, sequence)
@@ -147,4 +148,5 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQU
         return pd.DataFrame({"sequence_id": run[:, 2] + ranks.to_numpy() - run[:, 1], "offset": run[:, 3]})
 
     placed = ranked.withColumn("slot", slot("length", F.col("first") + F.col("rank")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "slot.sequence_id", "slot.offset")
+    ids = ["ids"] * with_ids
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "slot.sequence_id", "slot.offset", *ids)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapsift.plans.session import saved
+from .shared import with_row
 
 SPACES = "\x20\t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -154,19 +154,34 @@ def estimate(counts: dict[int, int], rounds: int = 200) -> np.ndarray:
     return good
 
 
-def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
-    """``docs`` with COUNTS, ``base_failed``, ``good`` (0 to 1) and ``kept`` for every row.
+def voted(docs: DataFrame) -> DataFrame:
+    """``docs`` with COUNTS and ``votes``, the vote pattern, for every row.
+
+    Null and empty texts have no words.  Columns of these names that ``docs`` has are replaced.
+    """
+    rows = docs.drop(*COUNTS, *RULES, "measures", "votes", "base_failed", "good", "kept")
+    return rows.withColumn("measures", measures(F.col("text"))).select("*", "measures.*").withColumn("votes", pattern()).drop("measures", *RULES)
+
+
+def judge_votes(rows: DataFrame, keep_from: float = 0.5) -> DataFrame:
+    """``rows`` with ``base_failed``, ``good`` (0 to 1) and ``kept`` in place of ``votes``.
 
     ``base_failed`` marks texts with fewer than 20 words, or more than 30 per cent of their
-    words in repeated windows; they are never kept.  Null and empty texts have no words.
-    Repeated rows are judged alike.  Columns of these names that ``docs`` has are replaced.
+    words in repeated windows; they are never kept.  Repeated rows are judged alike.
+    ``rows`` is read twice: to count the vote patterns, and for the result.
     """
-    new = [*COUNTS, "base_failed", "good", "kept"]
-    rows = docs.drop(*new, *RULES, "m", "pattern").withColumn("m", measures(F.col("text")))
-    rows = rows.select("*", "m.*").drop("m").withColumn("pattern", pattern())
-    rows = saved(rows.drop(*RULES), "votes")
-    counts = {r["pattern"]: r["count"] for r in rows.groupBy("pattern").count().collect()}
+    counts = {r["votes"]: r["count"] for r in rows.groupBy("votes").count().collect()}
     good = F.array(*map(F.lit, estimate(counts).tolist()))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    rows = rows.withColumn("good", good[F.col("pattern")]).withColumn("base_failed", failed)
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.col("good") >= keep_from)).drop("pattern")
+    judged = rows.withColumn("good", good[F.col("votes")]).withColumn("base_failed", failed)
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("good") >= keep_from)).drop("votes")
+
+
+def keep_good(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that are worth keeping, with their own columns."""
+    return judge_quality(with_row(docs, "text"), keep_from).where("kept").select("row.*")
+
+
+def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
+    """``docs`` with COUNTS and the columns of `judge_votes` for every row."""
+    return judge_votes(voted(docs), keep_from)

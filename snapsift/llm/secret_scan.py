@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import unit_hash
+from .shared import unit_hash, with_row
 
 #: What each kind looks like, and the fewest characters of the value or key.
 PATTERNS = {
@@ -240,7 +240,8 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
         return pd.Series([of(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    out = find_secrets(docs).withColumn("text", masked("text", "secrets"))
+    rows = find_secrets(with_row(docs, "doc_id", "text")).withColumn("masked", masked("text", "secrets"))
+    row = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*(F.col(f"`{c}`") for c in docs.columns))
+        row = row.withField("n_chars", F.length("masked").cast(docs.schema["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")

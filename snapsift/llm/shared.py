@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapsift.plans.session import ship_package
@@ -23,6 +23,14 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def with_row(docs: DataFrame, *cols: str | Column) -> DataFrame:
+    """``cols`` of ``docs`` beside ``row``, all of its columns; ``select("row.*")`` gives them back.
+
+    Columns that an operator adds on the way then never clash with those of its caller.
+    """
+    return docs.select(*cols, F.struct("*").alias("row"))
+
+
 def unit_hash(*cols: Column) -> Column:
     """A number in [0, 1) fixed by the values of ``cols``, the same in every run."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))

@@ -106,8 +106,10 @@ def read_records(raw: BinaryIO, packed: bool, wanted: list[Filter] = (), payload
     """The records of an archive whose headers pass all of ``wanted``."""
     stream = _Stream(raw, packed)
     while (head := stream.until(b"\r\n\r\n")) is not None:
+        if not (head := head.lstrip(b"\r\n")):  # what ends the record before
+            continue
         fields = {}
-        for line in head.lstrip(b"\r\n").decode("utf-8", "replace").split("\r\n")[1:]:
+        for line in head.decode("utf-8", "replace").split("\r\n")[1:]:
             name, _, value = line.partition(":")
             fields[name.strip().lower()] = value.strip()
         length = int(fields["content-length"])
