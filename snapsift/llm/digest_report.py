@@ -24,10 +24,10 @@ from snapsift.plans.session import saved
 from .digests import digests, likeness
 
 RESULT = pa.schema([
-    ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
-    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
+    ("n_chars", pa.int64()), ("edited_sha256", pa.binary()), ("fingerprint", pa.binary()),
+    ("edited_fingerprint", pa.binary()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
 ])
-RESULT_SQL = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT_SQL = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def edited(text: str, following: str) -> str:
@@ -36,14 +36,14 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-def compared(texts: list[str], following: list[str], following_digests: list[str] | None = None) -> dict[str, list]:
+def compared(texts: list[str], following: list[str], following_digests: list[bytes] | None = None) -> dict[str, list]:
     """The columns of RESULT for texts and the text that follows each."""
     copies = [edited(t, f) for t, f in zip(texts, following)]
     own, changed = digests(texts), digests(copies)
     ahead = following_digests or [*own[1:], *digests(following[-1:])]
     return {
         "n_chars": [len(t) for t in texts],
-        "edited_sha256": [hashlib.sha256(c.encode("utf-8", "surrogatepass")).hexdigest() for c in copies],
+        "edited_sha256": [hashlib.sha256(c.encode("utf-8", "surrogatepass")).digest() for c in copies],
         "fingerprint": own,
         "edited_fingerprint": changed,
         "near_edited": [likeness(a, b) for a, b in zip(own, changed)],

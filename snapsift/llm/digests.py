@@ -8,8 +8,6 @@ share passages share features, so their filters have more bits in common than ch
 
 from __future__ import annotations
 
-import base64
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -78,13 +76,13 @@ def feature_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text, places - begins[text]
 
 
-def digests(texts: list[str | None]) -> list[str]:
-    """For each text its chain of filters in base 64, empty for a text without characters.
+def digests(texts: list[str | None]) -> list[bytes]:
+    """For each text its chain of filters, empty for a text without characters.
 
     A text without a feature, such as one shorter than a window, is a feature as a whole.
     """
     data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    out: list[str] = []
+    out: list[bytes] = []
     group: list[bytes] = []
     for i, text in enumerate(data):
         group.append(text)
@@ -94,7 +92,7 @@ def digests(texts: list[str | None]) -> list[str]:
     return out
 
 
-def _digest_group(texts: list[bytes]) -> list[str]:
+def _digest_group(texts: list[bytes]) -> list[bytes]:
     text, place = feature_places(texts)
     hashes = [xxhash.xxh64_intdigest(texts[t][p : p + WINDOW]) for t, p in zip(text.tolist(), place.tolist())]
     bare = np.setdiff1d([i for i, t in enumerate(texts) if t], text).astype(int)
@@ -110,10 +108,10 @@ def _digest_group(texts: list[bytes]) -> list[str]:
     for k in range(BITS):
         chain[filter_of, (hashes >> np.uint64(11 * k)) % np.uint64(FILTER_BYTES * 8)] = 1
     packed = np.packbits(chain, axis=1)
-    return [base64.b64encode(packed[a : a + n].tobytes()).decode() for a, n in zip(first_filter.tolist(), filters.tolist())]
+    return [packed[a : a + n].tobytes() for a, n in zip(first_filter.tolist(), filters.tolist())]
 
 
-def likeness(a: str, b: str) -> float:
+def likeness(a: bytes, b: bytes) -> float:
     """How alike two digests are, from 0 (no more common bits than chance) to 1.
 
     Each filter of the shorter chain is held against its best match in the other; filters
@@ -136,14 +134,14 @@ def likeness(a: str, b: str) -> float:
     return float(np.clip(np.average(best, weights=n_short), 0, 1))
 
 
-def _filters(text: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(text), np.uint8).reshape(-1, FILTER_BYTES)
+def _filters(digest: bytes) -> np.ndarray:
+    return np.frombuffer(digest, np.uint8).reshape(-1, FILTER_BYTES)
 
 
 def fingerprint(text: Column) -> Column:
     """The digest of each text; null and empty texts have an empty one, equal texts equal ones."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(digests(texts.tolist()), dtype=object)
 

@@ -98,4 +98,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The similarity digest of every document, held against an edited copy and the next document."""
-    return digest_report.digest_report(_table(spark, tables_dir, "documents"))
+    report = digest_report.digest_report(_table(spark, tables_dir, "documents"))
+    return report.withColumns({
+        "edited_sha256": F.lower(F.hex("edited_sha256")),
+        "fingerprint": F.base64("fingerprint"),
+        "edited_fingerprint": F.base64("edited_fingerprint"),
+    })
