@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 
-# Spark setting that lets the variant parser keep the last of repeated keys
-# instead of rejecting the whole line.
-VARIANT_DUPLICATES = "spark.sql.variant.allowDuplicateKeys"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,22 +42,10 @@ def parse_fields(line: Column | str, fields: Iterable[str], variant_fields: Iter
     return F.from_json(_col(line), schema, {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def parse_variants(line: Column | str, fields: Iterable[str]) -> Column:
-    """Parse a line into a struct of top-level fields kept as variants.
-
-    Variants keep each value's JSON kind (string, number, object, ...), which
-    text does not.  The session must allow repeated keys (see
-    :func:`allow_duplicate_keys`).
-    """
-    schema = T.StructType(
-        [T.StructField(f, T.VariantType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    return F.from_json(_col(line), schema, {"columnNameOfCorruptRecord": CORRUPT})
-
-
-def allow_duplicate_keys(spark) -> None:
-    """Make variant parsing keep the last of repeated keys, as text parsing does."""
-    spark.conf.set(VARIANT_DUPLICATES, "true")
+def members(line: Column | str) -> Column:
+    """All top-level members of an object line, by key; the last of a repeated key counts."""
+    # Reading a map keeps repeated keys; building one from entries applies the session's rule.
+    return F.map_from_entries(F.map_entries(F.from_json(_col(line), "map<string,variant>")))
 
 
 def is_object(parsed: Column) -> Column:
@@ -83,8 +67,9 @@ def json_int(text: Column) -> Column:
 
     Surrounding white space is ignored.  Anything else is NULL.
     """
-    m = F.regexp_extract(text, r"^\s*([+-]?\d+)(\.\d*)?\s*$", 1)
-    return F.when(m != "", m.try_cast("bigint"))
+    # Spark writes large fractional numbers with an exponent when it reads them as text.
+    number = F.regexp_like(text, F.lit(r"^\s*[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\s*$"))
+    return F.when(number, text.try_cast("decimal(38,10)").try_cast("bigint"))
 
 
 def value_kind(v: Column) -> Column:

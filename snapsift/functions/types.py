@@ -53,8 +53,8 @@ def _parse(toks: list[str], i: int) -> tuple[T.DataType, int]:
                 i += 1
         return T.StructType(fields), i + 1
     if head == "DECIMAL":
-        scale = int(toks[i + 3])
-        return (T.LongType() if scale == 0 else T.DoubleType()), i + 5
+        # Whole numbers are BIGINT; 2021.0 is a decimal, whose scale loses its trailing zeros.
+        return T.DoubleType(), i + 5
     if head in ("BIGINT", "INT", "SMALLINT", "TINYINT", "LONG", "INTEGER"):
         return T.LongType(), i
     if head in ("DOUBLE", "FLOAT"):

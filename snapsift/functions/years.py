@@ -2,42 +2,25 @@
 
 from __future__ import annotations
 
-import logging
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .records import json_int
 
-log = logging.getLogger(__name__)
-
+#: Years that a split selects unless told otherwise.
 DEFAULT_YEARS = tuple(range(2020, 2026))
 
 
-def parse_year_list(years: str | None) -> list[int]:
-    """Turn a comma-separated year list into sorted distinct integers.
-
-    Items are trimmed and blanks skipped; non-integers are skipped with a
-    warning.  ``None`` or an empty string selects 2020 to 2025 inclusive; a
-    non-empty string with no valid item selects nothing.
-    """
-    if years is None or years.strip() == "":
-        return list(DEFAULT_YEARS)
-    out = set()
-    for item in years.split(","):
-        item = item.strip()
-        if not item:
-            continue
-        try:
-            out.add(int(item))
-        except ValueError:
-            log.warning("ignoring year %r: not an integer", item)
-    return sorted(out)
+def years_in(text: str) -> list[int]:
+    """The whole numbers of a comma-separated list, ascending; other items are passed over."""
+    return sorted({int(year) for year in re.findall(r"(?:^|,)\s*([+-]?\d+)\s*(?=,|$)", text)})
 
 
 def json_year(line: Column, key: str = "publication_year") -> Column:
     """A top-level field of a raw line as an integer (first occurrence of the key)."""
-    return json_int(F.get_json_object(line, f"$.{key}")).cast("int")
+    return json_int(F.get_json_object(line, f"$.{key}")).try_cast("int")
 
 
 def resolve_year(line: Column) -> Column:

@@ -19,7 +19,7 @@ from ..operators import articles as R
 from ..operators import index as I
 from ..operators import snapshot as S
 from ..operators import works as W
-from ..plans.session import use_snapshot_settings
+from ..plans.session import saved, use_snapshot_settings
 from ..sources.tables import read_table
 
 
@@ -129,13 +129,13 @@ def predict_missing_language(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preview_works(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
-    """Five loaded works (lowest line ids) with id, display name and publication year."""
+    """A few loaded works with id, display name and publication year."""
     from ..plans.loads import work_documents
     from ..operators.works import valid_lines
 
     valid = valid_lines(_t(spark, base, "work_lines"), [], keep=["line"])
     docs = work_documents(valid.select("line_id", "line"))
-    return docs.orderBy("line_id").limit(n).select("id", "display_name", "pub_year")
+    return docs.limit(n).select("id", "display_name", "pub_year")
 
 
 # --- raw lines: parsing, validity and layout ---------------------------------------------
@@ -145,8 +145,8 @@ def resolve_publication_year(spark: SparkSession, base: str) -> DataFrame:
     return S.resolve_publication_year(_t(spark, base, "work_lines"))
 
 
-def select_split_years(spark: SparkSession, base: str, years: str | None = None) -> DataFrame:
-    return S.select_split_years(_t(spark, base, "work_lines"), years)
+def select_split_years(spark: SparkSession, base: str) -> DataFrame:
+    return S.select_split_years(_t(spark, base, "work_lines"))
 
 
 def parse_work_dates(spark: SparkSession, base: str) -> DataFrame:
@@ -190,9 +190,11 @@ def infer_entity_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_corrupt_lines(spark: SparkSession, base: str) -> DataFrame:
-    return S.quarantine_corrupt_lines(
+    """Set corrupt lines aside in a table of their own, and return it."""
+    lines = S.quarantine_corrupt_lines(
         _t(spark, base, "work_lines"), _t(spark, base, "entity_lines"), _t(spark, base, "article_lines")
     )
+    return saved(lines, "corrupt-lines")
 
 
 def exact_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -309,4 +311,4 @@ def part_size_profile(spark: SparkSession, base: str) -> DataFrame:
     """Listed part sizes per entity against the session's input partition size."""
     manifest = _t(spark, base, "snapshot_manifest")
     split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
-    return S.part_size_profile(manifest, int(str(split).rstrip("b").rstrip("B")))
+    return S.part_size_profile(manifest, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(split))

@@ -28,7 +28,7 @@ def works_per_year_and_type(work_lines: DataFrame) -> DataFrame:
 
 
 def works_per_language(work_lines: DataFrame) -> DataFrame:
-    cur = current_works(work_lines, ["language"])
+    cur = current_works(work_lines, ["language"], with_year=False)
     lang = F.lower(F.trim(F.col("language")))
     agg = cur.groupBy(lang.alias("language")).agg(F.count(F.lit(1)).alias("n_works"))
     return _share(agg, "n_works").select("language", "n_works", F.col("share").cast("double"))
@@ -84,12 +84,17 @@ def distinct_authors_per_year(work_lines: DataFrame) -> DataFrame:
 def authorship_size_distribution(work_lines: DataFrame) -> DataFrame:
     a = authorships(F.col("authorships"))
     n = F.when(a.isNull(), F.lit(0)).otherwise(F.size(a)).cast("int")
-    cur = current_works(work_lines, fields=["authorships"], derived={"n_authors": n})
+    cur = current_works(work_lines, fields=["authorships"], derived={"n_authors": n}, with_year=False)
     return cur.groupBy("n_authors").agg(F.count(F.lit(1)).alias("n_works"))
 
 
+def _joined(lists: Column) -> Column:
+    """The elements of all lists in one; a missing list has none."""
+    return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
+
+
 def institution_work_counts(work_lines: DataFrame) -> DataFrame:
-    pairs = F.flatten(
+    pairs = _joined(
         F.transform(
             authorships(F.col("authorships")),
             lambda a: F.transform(
@@ -97,7 +102,7 @@ def institution_work_counts(work_lines: DataFrame) -> DataFrame:
             ),
         )
     )
-    cur = current_works(work_lines, fields=["authorships"], derived={"pairs": pairs})
+    cur = current_works(work_lines, fields=["authorships"], derived={"pairs": pairs}, with_year=False)
     flat = cur.select("id", F.explode("pairs").alias("p")).select("id", "p.inst", "p.author")
     flat = flat.where(F.col("inst").isNotNull())
     return flat.groupBy(F.col("inst").alias("institution_id")).agg(
@@ -139,14 +144,14 @@ def retraction_rate_by_year(work_lines: DataFrame) -> DataFrame:
 
 
 def doi_coverage_by_type(work_lines: DataFrame) -> DataFrame:
-    cur = current_works(work_lines, ["type", "doi"])
+    cur = current_works(work_lines, ["type", "doi"], with_year=False)
     has = F.coalesce(F.length(F.trim(F.col("doi"))) > 0, F.lit(False))
     agg = cur.groupBy("type").agg(F.count(F.lit(1)).alias("n_works"), F.count(F.when(has, 1)).alias("n_with_doi"))
     return agg.withColumn("share", F.col("n_with_doi") / F.col("n_works"))
 
 
 def duplicate_dois(work_lines: DataFrame) -> DataFrame:
-    cur = current_works(work_lines, ["doi"]).where(F.length(F.trim(F.col("doi"))) > 0)
+    cur = current_works(work_lines, ["doi"], with_year=False).where(F.length(F.trim(F.col("doi"))) > 0)
     keyed = cur.select(doi_key(F.col("doi")).alias("doi"), "id").distinct()
     agg = keyed.groupBy("doi").agg(F.count(F.lit(1)).alias("n_works"), F.sort_array(F.collect_list("id")).alias("ids"))
     return agg.where(F.col("n_works") >= 2)
@@ -157,7 +162,7 @@ def author_name_variants(work_lines: DataFrame) -> DataFrame:
         authorships(F.col("authorships")),
         lambda a: F.struct(a["author"]["id"].alias("author_id"), a["author"]["display_name"].alias("name")),
     )
-    cur = current_works(work_lines, fields=["authorships"], derived={"named": named})
+    cur = current_works(work_lines, fields=["authorships"], derived={"named": named}, with_year=False)
     flat = cur.select("id", F.explode("named").alias("a")).select("id", "a.author_id", "a.name")
     flat = flat.where(F.col("author_id").isNotNull() & F.col("name").isNotNull())
     keyed = flat.withColumn("key", name_key(F.col("name")))
@@ -201,8 +206,8 @@ def works_by_institution_country(work_lines: DataFrame, entity_lines: DataFrame)
     is left to the planner: adaptive execution broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
-    inst_ids = F.flatten(F.transform(authorships(F.col("authorships")), lambda a: a["institutions"]["id"]))
-    cur = current_works(work_lines, fields=["authorships"], derived={"insts": inst_ids})
+    inst_ids = _joined(F.transform(authorships(F.col("authorships")), lambda a: a["institutions"]["id"]))
+    cur = current_works(work_lines, fields=["authorships"], derived={"insts": inst_ids}, with_year=False)
     listed = cur.select("id", F.explode("insts").alias("institution_id")).where(F.col("institution_id").isNotNull())
     inst = current_entities(entity_lines.where(F.col("entity") == "institutions"), ["country_code"]).select(
         F.col("id").alias("institution_id"), "country_code"
@@ -216,14 +221,15 @@ def works_by_institution_country(work_lines: DataFrame, entity_lines: DataFrame)
 def entity_counts_by_year(entity_lines: DataFrame) -> DataFrame:
     cur = current_entities(entity_lines, ["counts_by_year"])
     items = F.from_json(F.col("counts_by_year"), "array<struct<year: string, works_count: string>>")
-    flat = cur.select("entity", F.explode(items).alias("c")).select(
+    flat = cur.select("entity", "id", F.explode(items).alias("c")).select(
         "entity",
-        json_int(F.col("c.year")).cast("int").alias("year"),
+        "id",
+        json_int(F.col("c.year")).try_cast("int").alias("year"),
         json_int(F.col("c.works_count")).alias("works_count"),
     )
     flat = flat.where(F.col("year").isNotNull() & F.col("works_count").isNotNull())
     return flat.groupBy("entity", "year").agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum("works_count").cast("bigint").alias("works_count")
+        F.count_distinct("id").alias("n_records"), F.sum("works_count").cast("bigint").alias("works_count")
     )
 
 
@@ -234,7 +240,7 @@ def author_works_count_check(work_lines: DataFrame, entity_lines: DataFrame) ->
     (distinct current works whose authorships name the author), ``difference``.
     """
     ids = F.array_distinct(F.transform(authorships(F.col("authorships")), lambda a: a["author"]["id"]))
-    cur = current_works(work_lines, fields=["authorships"], derived={"authors": ids})
+    cur = current_works(work_lines, fields=["authorships"], derived={"authors": ids}, with_year=False)
     listed = cur.select(F.explode("authors").alias("author_id")).where(F.col("author_id").isNotNull())
     listed = listed.groupBy("author_id").agg(F.count(F.lit(1)).alias("listed_works"))
     authors = current_entities(entity_lines.where(F.col("entity") == "authors"), ["works_count"]).select(

@@ -9,11 +9,15 @@ never depends on which other records were read with it.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.dates import iso_second_z, normalize_date, unwrap_date
-from ..functions.records import value_kind
+from ..functions.records import members, value_kind
 from .works import valid_lines
 
 DATE_FIELDS = ("publication_date", "updated_date", "created_date", "updated", "created_at")
@@ -154,7 +158,7 @@ def content_key(line: Column, drop: tuple[str, ...]) -> Column:
     re-read as one variant, whose objects keep their keys sorted; equal values
     give equal text whatever the key order or white space of the line.
     """
-    m = F.from_json(line, "map<string,variant>")
+    m = members(line)
     kept = F.map_filter(m, lambda k, _: ~k.isin(*drop))
     return F.xxhash64(F.to_json(F.try_parse_json(F.to_json(kept))))
 
@@ -170,24 +174,35 @@ def article_reexports(article_lines: DataFrame) -> DataFrame:
     return agg.where(F.col("n_lines") >= 2)
 
 
-_KEY = r'"(?:[^"\\]|\\.)*":'
-_LEAF = r'(^|[\[{,])("(?:[^"\\]|\\.)+"|-?[0-9]|true|false)'
+def holds_value(text: str) -> bool:
+    """Whether JSON text has a number, a boolean or a string with a character at any depth."""
+    left = [json.loads(text)]
+    while left:
+        x = left.pop()
+        if isinstance(x, (dict, list)):
+            left.extend(x.values() if isinstance(x, dict) else x)
+        elif x is not None and x != "":
+            return True
+    return False
 
 
-def empty_value(v: Column) -> Column:
-    """True for null, ``[]``, ``{}``, ``""`` and containers holding only empty values.
+@F.pandas_udf(T.BooleanType())
+def _holds_value(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: t is not None and holds_value(t)).astype(bool)
 
-    On the compact JSON text of the value, object keys are removed; what is
-    left is non-empty exactly when some value token is a number, a boolean
-    or a string with at least one character.
-    """
-    values = F.regexp_replace(F.to_json(v), _KEY, "")
-    return v.isNull() | ~F.coalesce(F.regexp_like(values, F.lit(_LEAF)), F.lit(False))
+
+def empty_value(v: Column) -> Column:
+    """True for null, ``[]``, ``{}``, ``""`` and containers holding only empty values."""
+    kind = value_kind(v)
+    nested = kind.isin("array", "object")
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(nested, ~_holds_value(F.when(nested, F.to_json(v)))).otherwise(
+        v.isNull() | (kind == "null") | ((kind == "string") & (text == "")))
 
 
 def field_fill(article_lines: DataFrame) -> DataFrame:
     """Every top-level field of the valid lines with how many lines hold a non-empty value (maybe 0)."""
-    parsed = F.from_json(F.col("line"), "map<string,variant>")
+    parsed = members("line")
     recs = valid_lines(article_lines, [], keep=["line"])
     flat = recs.select(F.explode(parsed).alias("field", "value"))
     return flat.groupBy("field").agg(F.count(F.when(~empty_value(F.col("value")), 1)).alias("n_lines"))

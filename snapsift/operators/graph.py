@@ -24,7 +24,7 @@ from .works import authorships, current_works
 def coauthor_edges(work_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (``id``) and star edges (``src``, ``dst``) of current works' authors."""
     ids = F.array_distinct(F.filter(F.transform(authorships(F.col("authorships")), lambda a: a["author"]["id"]), lambda x: x.isNotNull()))
-    cur = current_works(work_lines, fields=["authorships"], derived={"authors": ids})
+    cur = current_works(work_lines, fields=["authorships"], derived={"authors": ids}, with_year=False)
     cur = cur.select(F.col("authors")).where(F.size("authors") > 0)
     hub = F.array_min("authors")
     nodes = cur.select(F.explode("authors").alias("id")).distinct()

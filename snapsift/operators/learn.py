@@ -8,7 +8,6 @@ missing it get a prediction.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
@@ -16,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.session import saved
 from .works import authorships, current_works
 
 
@@ -46,7 +46,7 @@ def type_pipeline(num_features: int = 1 << 14) -> Pipeline:
     """
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", minTokenLength=1),
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", minTokenLength=1),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="tfidf"),
             VectorAssembler(inputCols=["tfidf", "has_doi", "n_authors", "year"], outputCol="features"),
@@ -63,7 +63,7 @@ def classify_work_type(work_lines: DataFrame) -> DataFrame:
     """
     # The optimizer passes over the training rows many times; keep them
     # materialized instead of re-parsing the snapshot on every pass.
-    frame = work_type_frame(work_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = saved(work_type_frame(work_lines), "work-types")
     known = frame.where(F.col("type").isNotNull())
     indexer = StringIndexer(inputCol="type", outputCol="label").fit(known)
     labels = indexer.labels
@@ -83,7 +83,7 @@ def language_frame(work_lines: DataFrame) -> DataFrame:
     """Current works with a title: ``id``, declared ``language`` (lower-cased, may be null), ``title``."""
     cur = current_works(
         work_lines, fields=["language", "title"],
-        derived={"language": F.lower(F.trim(F.col("language"))), "title": F.col("title")},
+        derived={"language": F.lower(F.trim(F.col("language"))), "title": F.col("title")}, with_year=False,
     )
     return cur.select("id", "language", F.lower(F.col("title")).alias("title")).where(F.col("title").isNotNull())
 
@@ -105,7 +105,7 @@ def predict_missing_language(work_lines: DataFrame) -> DataFrame:
 
     Columns: ``id``, ``language`` (predicted code), ``confidence``.
     """
-    frame = language_frame(work_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = saved(language_frame(work_lines), "work-languages")
     known = frame.where(F.col("language").isNotNull() & (F.col("language") != ""))
     indexer = StringIndexer(inputCol="language", outputCol="label").fit(known)
     labels = indexer.labels

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import lenient_timestamp
 from ..functions.jsontext import HEAVY_KEYS, drop_json_keys
 from ..functions.types import inferred_type
-from ..functions.records import folder_date, is_corrupt, is_object, parse_fields, value_kind
-from ..functions.years import parse_year_list, resolve_year
+from ..functions.records import folder_date, is_corrupt, is_object, members, parse_fields, value_kind
+from ..functions.years import DEFAULT_YEARS, resolve_year
 from .articles import content_key
 from .works import valid_lines
 
-MANIFEST_PREFIX = "s3://example-snapshot-bucket/data/"
 DATE_FIELDS = ("publication_date", "updated_date", "created_date", "updated")
 
 
@@ -43,7 +44,7 @@ def quarantine_corrupt_lines(work_lines: DataFrame, entity_lines: DataFrame, art
 def exact_duplicate_lines(work_lines: DataFrame, entity_lines: DataFrame, article_lines: DataFrame) -> DataFrame:
     """Line texts delivered at least twice byte for byte within a source."""
     lines = _tagged_lines(work_lines, entity_lines, article_lines)
-    agg = lines.groupBy("source", "line").agg(
+    agg = lines.groupBy("source", F.sha2("line", 256).alias("digest")).agg(
         F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("n_copies")
     )
     return agg.where(F.col("n_copies") >= 2).select("source", "first_line_id", "n_copies")
@@ -64,8 +65,8 @@ def delivered_parts(work_lines: DataFrame, entity_lines: DataFrame) -> DataFrame
 
 
 def listed_parts(manifest: DataFrame) -> DataFrame:
-    """Manifest entries keyed by the part path below the snapshot prefix."""
-    path = F.when(F.col("url").startswith(MANIFEST_PREFIX), F.expr(f"substring(url, {len(MANIFEST_PREFIX) + 1})"))
+    """Manifest entries keyed by entity, folder and file name, the last three steps of their address."""
+    path = F.nullif(F.regexp_extract("url", r"([^/]+/[^/]+/[^/]+)$", 1), F.lit(""))
     return manifest.select(
         F.coalesce(path, F.col("url")).alias("part_path"), "entity", "record_count", "content_length"
     )
@@ -133,11 +134,10 @@ def resolve_publication_year(work_lines: DataFrame) -> DataFrame:
     return work_lines.select("line_id", resolve_year(F.col("line")).alias("pub_year"))
 
 
-def select_split_years(work_lines: DataFrame, years: str | None = None) -> DataFrame:
+def select_split_years(work_lines: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """The selected years that at least one line resolves to, ascending."""
-    chosen = parse_year_list(years)
     y = resolve_year(F.col("line"))
-    found = work_lines.select(y.alias("pub_year")).where(F.col("pub_year").isin(chosen)).distinct()
+    found = work_lines.select(y.alias("pub_year")).where(F.col("pub_year").isin(*years)).distinct()
     return found.orderBy("pub_year")
 
 
@@ -218,7 +218,7 @@ def work_change_log(work_lines: DataFrame) -> DataFrame:
 
 def _top_level(lines: DataFrame) -> DataFrame:
     """Valid lines exploded to (key, value) pairs of their top-level members."""
-    m = F.from_json(F.col("line"), "map<string,variant>")
+    m = members("line")
     base = [c for c in ("line_id", "entity") if c in lines.columns]
     valid = valid_lines(lines, [], keep=["line"])
     return valid.select(*base, F.explode(m).alias("field", "value"))
@@ -265,7 +265,7 @@ def profile_lines(work_lines: DataFrame, drop=HEAVY_KEYS) -> DataFrame:
     lines = work_lines.select(F.explode(F.array(F.struct(parsed.alias("p"), F.col("line")))).alias("r"))
     nonblank = ~F.regexp_like(F.col("r.line"), F.lit(r"^\s*$"))
     ok = is_object(F.col("r.p"))
-    keys = F.when(ok, F.map_keys(F.from_json(F.col("r.line"), "map<string,variant>")))
+    keys = F.when(ok, F.map_keys(members(F.col("r.line"))))
     flat = lines.select(nonblank.alias("nonblank"), ok.alias("ok"), F.posexplode_outer(keys).alias("pos", "k"))
     head = F.col("pos").isNull() | (F.col("pos") == 0)
     agg = flat.agg(
@@ -283,9 +283,8 @@ def rebuild_abstract(index_text: Column) -> Column:
     When two words claim one position, the word first in byte order wins.
     """
     m = F.from_json(index_text, "map<string,array<bigint>>")
-    placed = F.flatten(
-        F.transform(F.map_entries(m), lambda e: F.transform(e["value"], lambda p: F.struct(p.alias("pos"), e["key"].alias("word"))))
-    )
+    entries = F.filter(F.map_entries(m), lambda e: e["value"].isNotNull())
+    placed = F.flatten(F.transform(entries, lambda e: F.transform(e["value"], lambda p: F.struct(p.alias("pos"), e["key"].alias("word")))))
     placed = F.filter(placed, lambda x: x["pos"].isNotNull())
     ordered = F.array_sort(placed)
     # Pair each entry with its predecessor (shifted copy) and keep the first
@@ -320,7 +319,8 @@ def arrival_bursts(arrivals: DataFrame, gap: str = "30 minutes") -> DataFrame:
     so an entity with most of the arrivals does not funnel raw rows into one task.
     """
     events = arrivals.select("entity", "part_path", "arrived_at").distinct()
-    agg = events.groupBy("entity", F.session_window("arrived_at", gap).alias("w")).agg(
+    # Windows that only touch are merged too, so they end just before a full gap.
+    agg = events.groupBy("entity", F.session_window("arrived_at", f"{gap} -1 microseconds").alias("w")).agg(
         F.min("arrived_at").alias("burst_start"),
         F.max("arrived_at").alias("burst_end"),
         F.count(F.lit(1)).alias("n_events"),

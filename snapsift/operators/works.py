@@ -92,23 +92,27 @@ def current_works(
     fields: Iterable[str] = (),
     derived: dict[str, Column] | None = None,
     variant_fields: Iterable[str] = (),
+    with_year: bool = True,
 ) -> DataFrame:
     """One row per work id: its winning line's fields, plus version bookkeeping.
 
     Columns: ``id``, ``n_versions``, ``folder_date``, ``updated_date``
     (timestamp), ``line_id``, ``pub_year`` (the split job's year rule applied
-    to the winning line), then either each of ``fields`` as JSON text or, when
+    to the winning line, unless ``with_year`` is false), then either each of ``fields`` as JSON text or, when
     ``derived`` is given, its columns.  Derived columns are computed from the
     parsed fields of every version before the merge, so the merge shuffles
     only the derived values rather than the raw fields.
     """
     fields = [f for f in dict.fromkeys(fields) if f not in ("id", "updated_date")]
-    valid = valid_lines(work_lines, ["id", "updated_date", *fields], keep=["line"], variant_fields=variant_fields)
-    valid = valid.where(F.col("id").isNotNull()).withColumn("pub_year", resolve_year(F.col("line"))).drop("line")
+    year = ["pub_year"] * with_year
+    valid = valid_lines(work_lines, ["id", "updated_date", *fields], keep=["line"] * with_year, variant_fields=variant_fields)
+    valid = valid.where(F.col("id").isNotNull())
+    if with_year:
+        valid = valid.withColumn("pub_year", resolve_year(F.col("line"))).drop("line")
     if derived:
         valid = valid.withColumns(derived)
-        return _latest(valid, ["id"], ["pub_year", *derived])
-    return _latest(valid, ["id"], ["pub_year", *fields])
+        return _latest(valid, ["id"], [*year, *derived])
+    return _latest(valid, ["id"], [*year, *fields])
 
 
 def current_entities(entity_lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
@@ -120,7 +124,7 @@ def current_entities(entity_lines: DataFrame, fields: Iterable[str] = ()) -> Dat
 
 def latest_work_versions(work_lines: DataFrame) -> DataFrame:
     """The merged current works table: id, n_versions, folder_date, updated_date, title."""
-    cur = current_works(work_lines, ["title"])
+    cur = current_works(work_lines, ["title"], with_year=False)
     return cur.select("id", "n_versions", "folder_date", "updated_date", "title")
 
 

@@ -33,6 +33,7 @@ def rechunk_jsonl(
         .partitionBy(FOLDER_COL)
         .option("compression", "gzip")
         .option("zlib.compress.level", "BEST_COMPRESSION")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", str(max_lines))
         .option(NO_SUCCESS_MARKER, "false")
         .text(out)

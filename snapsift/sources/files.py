@@ -6,11 +6,17 @@ job (:mod:`snapsift.plans.rechunk`) exists to make later reads wider.
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path or address, and the path in it; for tasks that write files themselves."""
+    return fs.FileSystem.from_uri(path if path.startswith("file:") or "://" in path else f"file://{path}")
+
+
 def _glob(path: str, pattern: str | None) -> str:
     return f"{path.rstrip('/')}/{pattern}" if pattern else path
 
@@ -18,9 +24,9 @@ def _glob(path: str, pattern: str | None) -> str:
 def scan_raw_lines(spark: SparkSession, path: str, pattern: str | None = "*/*.gz") -> DataFrame:
     """Unparsed lines with the file they came from: ``file_path``, ``line``.
 
-    No schema is inferred and nothing is parsed, so this is one cheap pass.
+    Only ``\\n`` ends a line, so carriage returns stay in it.  No schema is inferred and nothing is parsed, so this is one cheap pass.
     """
-    df = spark.read.text(_glob(path, pattern))
+    df = spark.read.text(_glob(path, pattern), lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
@@ -29,6 +35,8 @@ def relative_path(file_path, root: str):
     root = root.rstrip("/")
     for prefix in ("file://", "file:"):
         root = root.removeprefix(prefix)
+    # Spark gives addresses, in which a space is %20; a plus is itself there.
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(file_path, r"\Q" + root + r"\E/(.*)$", 1)
 
 

@@ -46,9 +46,9 @@ def test_split_layout_and_overwrite(spark, tmp):
     src, out = os.path.join(tmp, "src"), os.path.join(tmp, "out")
     lines = snapshot(src)
     with pytest.raises(FileNotFoundError):
-        split_by_year(spark, src, out, years="2020")
+        split_by_year(spark, src, out, years=[2020])
     os.makedirs(os.path.join(out, "1990"))
-    written = split_by_year(spark, src, out, years="2019,2020,2021")
+    written = split_by_year(spark, src, out, years=[2019, 2020, 2021])
     assert written == {2019: 1, 2020: 4, 2021: 1}
     assert listing(out) == ["2019", "2020", "2021"]  # the earlier year folder is gone
     files = [f for f in os.listdir(os.path.join(out, "2020")) if f.startswith("part-")]
@@ -57,7 +57,7 @@ def test_split_layout_and_overwrite(spark, tmp):
     want = [drop_keys_text(x) for x in (lines[0], lines[2], lines[3], lines[7])]
     assert sorted(r.value for r in back) == sorted(want)
     # A run selecting nothing leaves the output as it is.
-    assert split_by_year(spark, src, out, years="1800") == {}
+    assert split_by_year(spark, src, out, years=[1800]) == {}
     assert listing(out) == ["2019", "2020", "2021"]
 
 

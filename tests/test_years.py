@@ -1,14 +1,12 @@
 from pyspark.sql import functions as F
 
-from snapsift.functions.years import parse_year_list, resolve_year
+from snapsift.functions.years import years_in, resolve_year
 from snapsift.operators.snapshot import select_split_years
 
 
 def test_year_list_rules():
-    assert parse_year_list(None) == [2020, 2021, 2022, 2023, 2024, 2025]
-    assert parse_year_list("") == [2020, 2021, 2022, 2023, 2024, 2025]
-    assert parse_year_list(" 2021, ,2019,2021,x ") == [2019, 2021]
-    assert parse_year_list("abc, ,") == []
+    assert years_in("") == []
+    assert years_in(" 2021, ,2019,2021,x ,20 20") == [2019, 2021]
 
 
 LINES = [
@@ -36,4 +34,4 @@ def test_resolve_year(spark):
 def test_select_split_years_empty_when_nothing_matches(spark):
     df = spark.createDataFrame([(1, '{"publication_year": 1999}')], "line_id long, line string")
     assert select_split_years(df, "2020").count() == 0
-    assert [r.pub_year for r in select_split_years(df, "1999,2000").collect()] == [1999]
+    assert [r.pub_year for r in select_split_years(df, [1999, 2000]).collect()] == [1999]
