@@ -33,5 +33,5 @@ def test_resolve_year(spark):
 
 def test_select_split_years_empty_when_nothing_matches(spark):
     df = spark.createDataFrame([(1, '{"publication_year": 1999}')], "line_id long, line string")
-    assert select_split_years(df, "2020").count() == 0
+    assert select_split_years(df, [2020]).count() == 0
     assert [r.pub_year for r in select_split_years(df, [1999, 2000]).collect()] == [1999]
