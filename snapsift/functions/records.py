@@ -88,6 +88,11 @@ def value_kind(v: Column) -> Column:
     )
 
 
+def text_only(v: Column) -> Column:
+    """The text of a variant that is a string; NULL for values of other kinds."""
+    return F.when(value_kind(v) == "string", F.try_variant_get(v, "$", "string"))
+
+
 def folder_date(folder: Column | str) -> Column:
     """The date of an ``updated_date=YYYY-MM-DD`` folder name."""
     return F.to_date(F.regexp_extract(_col(folder), r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")

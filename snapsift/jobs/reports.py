@@ -16,10 +16,13 @@ from ..operators import graph as G
 from ..operators import learn as L
 from ..operators import similarity as M
 from ..operators import articles as R
+from ..operators import fields as N
+from ..operators import places as P
 from ..operators import index as I
 from ..operators import snapshot as S
 from ..operators import works as W
-from ..plans.session import saved, use_snapshot_settings
+from ..plans import reindex
+from ..plans.session import saved, shared_dir, use_snapshot_settings
 from ..sources.tables import read_table
 
 
@@ -312,3 +315,52 @@ def part_size_profile(spark: SparkSession, base: str) -> DataFrame:
     manifest = _t(spark, base, "snapshot_manifest")
     split = spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")
     return S.part_size_profile(manifest, spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(split))
+
+
+# --- authors, sources and links between tables ----------------------------------------------
+
+
+def author_h_index(spark: SparkSession, base: str) -> DataFrame:
+    return A.author_h_index(_t(spark, base, "work_lines"))
+
+
+def works_per_source(spark: SparkSession, base: str) -> DataFrame:
+    return P.works_per_source(_t(spark, base, "work_lines"), _t(spark, base, "work_locations"), _t(spark, base, "entity_lines"))
+
+
+def link_articles_to_works(spark: SparkSession, base: str) -> DataFrame:
+    return P.link_articles_to_works(_t(spark, base, "article_lines"), _t(spark, base, "work_locations"))
+
+
+def enrich_works_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Index current works with their sources and countries, and return the documents as indexed."""
+    tables = [_t(spark, base, name) for name in ("work_lines", "work_locations", "entity_lines")]
+    target = shared_dir(spark, "index")
+    reindex.load_enriched_works(*tables, target)
+    return reindex.read_enriched_works(spark, target)
+
+
+# --- before and after a load ------------------------------------------------------------------
+
+
+def find_mapping_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return N.find_mapping_conflicts(_t(spark, base, "work_lines"), _t(spark, base, "entity_lines"), _t(spark, base, "article_lines"))
+
+
+def prune_article_fields(spark: SparkSession, base: str) -> DataFrame:
+    return N.prune_fields(_t(spark, base, "article_lines"))
+
+
+def index_body_drift(spark: SparkSession, base: str) -> DataFrame:
+    return reindex.index_body_drift(_t(spark, base, "indexed_docs"), _t(spark, base, "work_lines"))
+
+
+def rebuild_works_index_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """Turn the append-only raw works index into a new one that holds each work once."""
+    old = _t(spark, base, "indexed_docs").where("index_name = 'raw_works'").dropDuplicates(["doc_id"])
+    return reindex.rebuild_works_index(old, _t(spark, base, "work_lines"), shared_dir(spark, "index"))
+
+
+def plan_part_reloads(spark: SparkSession, base: str, prefix: str = "s3://example-snapshot-bucket/data/") -> DataFrame:
+    """Which landed part files to load, reload or hold back after each sync round."""
+    return S.plan_part_reloads(_t(spark, base, "part_listings"), _t(spark, base, "snapshot_manifest"), prefix)

@@ -93,6 +93,11 @@ def _joined(lists: Column) -> Column:
     return F.flatten(F.filter(lists, lambda x: x.isNotNull()))
 
 
+def institution_ids(text: Column) -> Column:
+    """The institutions of all authorships, repeats and nulls included."""
+    return _joined(F.transform(authorships(text), lambda a: a["institutions"]["id"]))
+
+
 def institution_work_counts(work_lines: DataFrame) -> DataFrame:
     pairs = _joined(
         F.transform(
@@ -206,8 +211,7 @@ def works_by_institution_country(work_lines: DataFrame, entity_lines: DataFrame)
     is left to the planner: adaptive execution broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
-    inst_ids = _joined(F.transform(authorships(F.col("authorships")), lambda a: a["institutions"]["id"]))
-    cur = current_works(work_lines, fields=["authorships"], derived={"insts": inst_ids}, with_year=False)
+    cur = current_works(work_lines, fields=["authorships"], derived={"insts": institution_ids(F.col("authorships"))}, with_year=False)
     listed = cur.select("id", F.explode("insts").alias("institution_id")).where(F.col("institution_id").isNotNull())
     inst = current_entities(entity_lines.where(F.col("entity") == "institutions"), ["country_code"]).select(
         F.col("id").alias("institution_id"), "country_code"
@@ -248,3 +252,22 @@ def author_works_count_check(work_lines: DataFrame, entity_lines: DataFrame) ->
     )
     out = authors.join(listed, "author_id", "left").withColumn("listed_works", F.coalesce("listed_works", F.lit(0)))
     return out.withColumn("difference", F.col("stated_works") - F.col("listed_works"))
+
+
+def author_h_index(work_lines: DataFrame) -> DataFrame:
+    """Works, citations and h-index of every author of current works.
+
+    The h-index is the largest h such that h works have h citations or more each.  Works
+    are counted by author and citation number first, so what an author's window holds is
+    bounded by the different citation numbers, not by the works.
+    """
+    fields = {"authors": F.array_distinct(_author_ids(F.col("authorships"))), "cited": F.coalesce(cited(F.col("cited_by_count")), F.lit(0))}
+    cur = current_works(work_lines, fields=["authorships", "cited_by_count"], derived=fields, with_year=False)
+    flat = cur.select(F.explode("authors").alias("author_id"), "cited").where(F.col("author_id").isNotNull())
+    counts = flat.groupBy("author_id", "cited").agg(F.count("*").alias("n"))
+    reached = F.sum("n").over(Window.partitionBy("author_id").orderBy(F.desc("cited")))
+    return counts.withColumn("h", F.least(reached, "cited")).groupBy("author_id").agg(
+        F.sum("n").alias("n_works"),
+        F.sum(F.col("n") * F.col("cited")).alias("n_citations"),
+        F.greatest(F.max("h"), F.lit(0)).cast("int").alias("h_index"),
+    )

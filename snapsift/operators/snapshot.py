@@ -345,3 +345,24 @@ def part_size_profile(manifest: DataFrame, split_bytes: int) -> DataFrame:
         F.count(F.when(over, 1)).alias("n_oversized"),
         F.sum(F.greatest(F.lit(1), F.ceil(F.col("content_length") / F.lit(split_bytes)))).cast("bigint").alias("min_tasks"),
     )
+
+
+def plan_part_reloads(listings: DataFrame, manifest: DataFrame, prefix: str) -> DataFrame:
+    """What each listing of a part file calls for: ``load``, ``reload`` or, if ``incomplete``, waiting.
+
+    A listing is complete if it has the size that the manifest states under ``prefix`` and
+    the part's path, or if the manifest doesn't list the part.  Parts are loaded when first
+    complete, and again when complete with another checksum than the last time.  Other
+    listings call for nothing and give no row.
+    """
+    listed = manifest.where(F.col("url").startswith(prefix)).groupBy(
+        F.substring("url", len(prefix) + 1, 1 << 30).alias("part_path")).agg(F.max("content_length").alias("stated_bytes"))
+    seen = listings.dropDuplicates(["part_path", "sync_round"]).join(listed, "part_path", "left")
+    complete = F.col("stated_bytes").isNull() | (F.col("size_bytes") == F.col("stated_bytes"))
+    seen = seen.withColumn("loaded", F.when(complete, F.lower("checksum")))
+    earlier = Window.partitionBy("part_path").orderBy("sync_round").rowsBetween(Window.unboundedPreceding, -1)
+    seen = seen.withColumn("before", F.last("loaded", ignorenulls=True).over(earlier))
+    action = (
+        F.when(F.col("loaded").isNull(), "incomplete").when(F.col("before").isNull(), "load").when(F.col("before") != F.col("loaded"), "reload")
+    )
+    return seen.select("part_path", "sync_round", action.alias("action"), "stated_bytes").where("action is not null")

@@ -115,11 +115,32 @@ def current_works(
     return _latest(valid, ["id"], [*year, *fields])
 
 
-def current_entities(entity_lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
-    """One row per (entity, id) of the non-work snapshot entities, latest version winning."""
+def current_entities(
+    entity_lines: DataFrame,
+    fields: Iterable[str] = (),
+    derived: dict[str, Column] | None = None,
+    variant_fields: Iterable[str] = (),
+) -> DataFrame:
+    """One row per (entity, id) of the non-work snapshot entities, latest version winning.
+
+    ``derived`` and ``variant_fields`` are those of :func:`current_works`.
+    """
     fields = [f for f in dict.fromkeys(fields) if f not in ("id", "updated_date")]
-    valid = valid_lines(entity_lines, ["id", "updated_date", *fields]).where(F.col("id").isNotNull())
-    return _latest(valid, ["entity", "id"], fields)
+    valid = valid_lines(entity_lines, ["id", "updated_date", *fields], variant_fields=variant_fields)
+    valid = valid.where(F.col("id").isNotNull()).withColumns(derived or {})
+    return _latest(valid, ["entity", "id"], [*(derived or fields)])
+
+
+def current_lines(work_lines: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The rows of ``work_lines`` that hold the current version of a work.
+
+    With ``ids`` (column ``id``) only those works are looked up.  The versions are compared
+    without their texts; whole lines only meet the ids of the winners.
+    """
+    winners = current_works(work_lines, with_year=False).select("id", "line_id")
+    if ids is not None:
+        winners = winners.join(ids, "id", "left_semi")
+    return work_lines.join(winners.select("line_id"), "line_id", "left_semi")
 
 
 def latest_work_versions(work_lines: DataFrame) -> DataFrame:
