@@ -72,6 +72,12 @@ def spark_type_name(schema_text: str | None) -> str | None:
     return dtype.simpleString()
 
 
+def member_names(schema_text: str | None) -> list[str]:
+    """The members of the object type described by a variant schema text; other types have none."""
+    dtype = _parse(_tokens(schema_text), 0)[0] if schema_text else None
+    return dtype.names if isinstance(dtype, T.StructType) else []
+
+
 @F.pandas_udf(T.StringType())
 def _names(texts: pd.Series) -> pd.Series:
     return texts.map(spark_type_name, na_action="ignore")

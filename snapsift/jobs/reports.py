@@ -281,7 +281,7 @@ def index_docs_per_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_articles_into_index(spark: SparkSession, base: str) -> DataFrame:
-    """The articles index after merging the cleaned export into it by id.
+    """What the articles index will hold once the cleaned export is written to it by id.
 
     Only export files whose names end in ``.json`` are part of a load.
     """
@@ -290,7 +290,7 @@ def upsert_articles_into_index(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_works_to_index(spark: SparkSession, base: str) -> DataFrame:
-    """Documents per work id in the raw works index after one unkeyed append of the works lines."""
+    """How many documents each work will have in the raw works index after one more append of the works lines."""
     out = I.append_works_counts(_t(spark, base, "indexed_docs"), _t(spark, base, "work_lines"))
     return out.select("work_id", "n_docs")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.records import json_int, value_kind
 from ..functions.text import doi_key, name_key
+from ..plans.session import saved
 from .works import abstract_index, authorships, concepts, current_entities, current_works
 
 
@@ -170,11 +171,12 @@ def author_name_variants(work_lines: DataFrame) -> DataFrame:
     cur = current_works(work_lines, fields=["authorships"], derived={"named": named}, with_year=False)
     flat = cur.select("id", F.explode("named").alias("a")).select("id", "a.author_id", "a.name")
     flat = flat.where(F.col("author_id").isNotNull() & F.col("name").isNotNull())
-    keyed = flat.withColumn("key", name_key(F.col("name")))
-    agg = keyed.groupBy("author_id").agg(
-        F.count_distinct("key").alias("n_variants"), F.count_distinct("id").alias("n_works")
-    )
-    return agg.where(F.col("n_variants") >= 2)
+    # Folding a name takes Python, so each author's names are reduced to different ones first.
+    flat = saved(flat, "author-names")
+    names = flat.select("author_id", "name").distinct().withColumn("key", name_key(F.col("name")))
+    variants = names.groupBy("author_id").agg(F.count_distinct("key").alias("n_variants")).where(F.col("n_variants") >= 2)
+    counts = flat.groupBy("author_id").agg(F.count_distinct("id").alias("n_works"))
+    return variants.join(counts, "author_id").select("author_id", "n_variants", "n_works")
 
 
 def _work_concepts(work_lines: DataFrame) -> DataFrame:

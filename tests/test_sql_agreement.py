@@ -9,7 +9,7 @@ import pytest
 from snapsift.jobs import reports
 
 JOBS = Path(reports.__file__).parent
-TABLES = ["work_lines", "entity_lines", "article_lines", "snapshot_manifest", "part_arrivals", "indexed_docs"]
+TABLES = ["work_lines", "entity_lines", "article_lines", "snapshot_manifest", "part_arrivals", "indexed_docs", "part_listings"]
 NAMES = sorted(p.stem for p in JOBS.glob("*.sql"))
 
 
