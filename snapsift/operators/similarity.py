@@ -1,21 +1,15 @@
-"""Near-duplicate titles by MinHash with banding, verified exactly.
-
-Each title becomes its set of normalized words.  ``bands * rows`` MinHash
-values are computed JVM-side (``xxhash64`` of seed and word, minimum over
-the words); titles sharing all ``rows`` values of any band become candidate
-pairs, and every candidate is checked with the exact Jaccard similarity, so
-no returned pair is below the threshold.  With 12 bands of 5 rows a pair at
-similarity 0.8 is a candidate with probability 1 - (1 - 0.8**5)**12, about
-0.99; pairs far below the threshold rarely share a band, so the candidate
-join stays close to the output size.
-
-Works with the same word set are collapsed before hashing: banding and
-verification run once per distinct set, so a title shared by a large share
-of the works (a recurring "table of contents") adds no candidate pairs.  Its
-works still pair with each other at similarity 1, and the set pairs that
-pass verification are expanded to the works that carry each set; both
-expansions are equi-joins on the set, which adaptive execution splits when
-one set is hot.
+"""Near-duplicate titles: pairs that share most of their words, found exactly.
+
+Each title becomes its set of normalized words.  Two sets that are similar enough must
+share one of their rarest words: of n words, all but the number that the threshold demands,
+and one more.  Sets therefore only meet under those words, and only sets of about equal size,
+so titles such as "Issue information volume 7" don't meet under their common words.  Every
+candidate is then checked by its exact Jaccard similarity.
+
+Works with the same word set are collapsed first, so a title shared by a large share of the
+works (a recurring "table of contents") adds no candidate pairs.  Its works still pair with
+each other at similarity 1, and pairs of sets are expanded to the works that carry them; both
+expansions are equi-joins on the set, which adaptive execution splits when one set is hot.
 """
 
 from __future__ import annotations
@@ -24,56 +18,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import title_word_list
+from ..plans.session import saved
 from .works import current_works
 
-
-def minhash_bands(words, bands: int, rows: int):
-    """Array of ``bands`` band keys of a word set."""
-    sig = F.transform(
-        F.sequence(F.lit(1), F.lit(bands * rows)),
-        lambda s: F.array_min(F.transform(words, lambda w: F.xxhash64(s, w))),
-    )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(sig, b * rows + 1, rows)),
-    )
+#: Keeps products of a threshold and a size from being rounded above a whole number.
+_SLACK = 1e-9
 
 
 def jaccard(a, b):
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_titles(
-    work_lines: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 5, min_words: int = 3
-) -> DataFrame:
-    cur = current_works(work_lines, ["title"]).where(F.col("title").isNotNull())
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``set_a`` < ``set_b`` of ``sets`` (set, words) with a Jaccard ``similarity`` of the threshold or more."""
+    words = sets.select("set", F.size("words").alias("n"), F.explode("words").alias("word"))
+    ranked = words.join(words.groupBy("word").count(), "word").groupBy("set", "n").agg(
+        F.array_sort(F.collect_list(F.struct("count", "word"))).alias("by_rarity")
+    )
+    telling = F.col("n") - F.ceil(threshold * F.col("n") - _SLACK).cast("int") + 1
+    keyed = saved(ranked.select("set", "n", F.explode(F.slice("by_rarity", 1, telling)).alias("w")).select("set", "n", "w.word"), "rare-words")
+    a, b = keyed.alias("a"), keyed.alias("b")
+    sizes = F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n") - _SLACK
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") < F.col("b.set")) & sizes)
+    pairs = pairs.select(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(f"set_{side}"), F.col("words").alias(f"words_{side}")), f"set_{side}")
+    return pairs.select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity")).where(F.col("similarity") >= threshold)
+
+
+def near_duplicate_titles(work_lines: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+    cur = current_works(work_lines, ["title"], with_year=False).where(F.col("title").isNotNull())
     # Exploding a one-element array keeps the word-count filter from being
     # pushed below the Python tokenizer, which would run it twice.
     tokens = cur.select("id", F.explode(F.array(title_word_list(F.col("title")))).alias("tokens"))
-    sets = tokens.where(F.size("tokens") >= min_words).select("id", F.array_sort(F.array_distinct("tokens")).alias("words"))
-    # The merge and the tokenizer run once; the band keys and both
-    # expansions read this copy from the checkpoint folder.
-    sets = sets.checkpoint()
-    keyed = sets.select("words").distinct().select("words", F.posexplode(minhash_bands(F.col("words"), bands, rows)).alias("band", "key"))
-    # Both sides of the self-join read one copy of the band keys.
-    keyed = keyed.checkpoint()
-    a, b = keyed.alias("a"), keyed.alias("b")
-    cand = a.join(
-        b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.words") < F.col("b.words"))
-    )
-    set_pairs = (
-        cand.select(F.col("a.words").alias("words_a"), F.col("b.words").alias("words_b"))
-        .distinct()
-        .select("words_a", "words_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    x, y = sets.alias("x"), sets.alias("y")
-    across = (
-        set_pairs.join(x, F.col("words_a") == F.col("x.words"))
-        .join(y, F.col("words_b") == F.col("y.words"))
-        .select(F.least("x.id", "y.id").alias("id_a"), F.greatest("x.id", "y.id").alias("id_b"), "similarity")
-    )
-    same = x.join(y, (F.col("x.words") == F.col("y.words")) & (F.col("x.id") < F.col("y.id"))).select(
-        F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(1.0).alias("similarity")
-    )
-    return across.unionByName(same)
+    titles = tokens.where(F.size("tokens") >= min_words).select("id", F.array_sort(F.array_distinct("tokens")).alias("words"))
+    titles = saved(titles, "title-words")
+    sets = saved(titles.select("words").distinct().select(F.monotonically_increasing_id().alias("set"), "words"), "word-sets")
+    works = saved(titles.join(sets, "words").select("id", "set"), "titles")
+    x, y = works.alias("x"), works.alias("y")
+    ids = F.least("x.id", "y.id").alias("id_a"), F.greatest("x.id", "y.id").alias("id_b")
+    across = similar_sets(sets, threshold).join(x, F.col("set_a") == F.col("x.set")).join(y, F.col("set_b") == F.col("y.set"))
+    same = x.join(y, (F.col("x.set") == F.col("y.set")) & (F.col("x.id") < F.col("y.id")))
+    return across.select(*ids, "similarity").unionByName(same.select(*ids, F.lit(1.0).alias("similarity")))
