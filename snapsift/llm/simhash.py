@@ -143,17 +143,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     and ids stay as they are; a null id never names a component unless it has no other.
     """
     rows = saved(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    return rows.join(_components(rows, distance).drop("first"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(_components(rows, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def _components(rows: DataFrame, distance: int) -> DataFrame:
-    """``fingerprint``, ``first`` (its smallest ``doc_id``) and ``component_id`` of all fingerprints in ``rows``."""
+    """``fingerprint``, ``first`` (its smallest ``doc_id``), ``component`` and ``component_id`` of all fingerprints in ``rows``.
+
+    ``component`` tells groups apart; ``component_id`` can't where ids are null or repeated.
+    """
     firsts = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     edges = similar_fingerprints(firsts, distance)
     groups = connected_components(firsts.select(F.col("fingerprint").alias("id")), edges)
     named = firsts.join(groups, F.col("fingerprint") == F.col("id")).select("fingerprint", "first", "component")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return named.join(smallest, "component").select("fingerprint", "first", "component_id")
+    return named.join(smallest, "component").select("fingerprint", "first", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
@@ -165,9 +168,9 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3
     keys = {"row_key": F.xxhash64("doc_id", "text"), "text_key": F.xxhash64("text", "doc_id")}
     rows = docs.select("doc_id", *(k.alias(c) for c, k in keys.items()), fingerprint_column(F.col("text"), shingle).alias("fingerprint"))
     rows = saved(rows, "fingerprints")
-    named = _components(rows, distance).where(F.col("first").eqNullSafe(F.col("component_id"))).select("fingerprint", "component_id")
+    named = _components(rows, distance).where(F.col("first").eqNullSafe(F.col("component_id"))).select("fingerprint", "component", "component_id")
     same = (F.col("r.fingerprint") == F.col("n.fingerprint")) & F.col("r.doc_id").eqNullSafe(F.col("n.component_id"))
-    chosen = rows.alias("r").join(named.alias("n"), same).groupBy("component_id").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    chosen = rows.alias("r").join(named.alias("n"), same).groupBy("component").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
     first_rows = with_row(docs, *(k.alias(c) for c, k in keys.items())).dropDuplicates([*keys])
     return first_rows.join(chosen, [*keys], "left_semi").select("row.*")
 

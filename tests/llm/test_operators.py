@@ -116,6 +116,15 @@ def test_crowded_keys_lose_no_link(spark, monkeypatch):
             assert p ^ 1 << b not in prints or top(p) == top(p ^ 1 << b)
 
 
+def test_unrelated_texts_with_null_or_repeated_ids_all_stay(spark):
+    words = random.Random(4)
+    texts = [" ".join(f"w{words.randrange(5000)}" for _ in range(60)) for _ in range(5)]
+    rows = list(zip([None, None, 7, 7, 8], texts)) + [(None, texts[0]), (9, texts[4])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.doc_id for r in kept if r.text == texts[4]} == {8}
+
+
 def test_toxic_sentences_are_found():
     rng = random.Random(2)
     plain = [f"w{i}" for i in range(300)]
