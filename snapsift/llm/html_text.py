@@ -1,11 +1,12 @@
 """Main text of web pages: what a site repeats on page after page is its template, not text.
 
-Pages are parsed into a tree of block elements, and every subtree that could belong to a
-template is hashed.  Spark counts on how many different pages of a host each hash occurs;
-subtrees that recur are deleted, and the text of what remains is returned.  Elements whose
-tag or class says that they are menus, forms, comments and the like are deleted as well, so
-pages of sites with few pages come out clean too.  Text inside an article element is never
-taken for template: sites do publish the same passage twice.
+Pages are parsed into a tree of block elements, and every box (a division, list, table and
+the like) outside articles is hashed with all it holds.  Spark counts on how many
+different pages of a host each hash occurs; boxes that recur on a good share of them are
+deleted, and the text of what remains is returned.  Elements whose tag or class says that
+they are menus, forms, comments and the like are deleted as well, so pages of sites with few
+pages come out clean too.  Single paragraphs, headings and list items are never taken for
+template: sites do publish the same passage twice.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 
 from snapsift.plans.session import saved
 
-#: A subtree belongs to the template of a host if so many different pages have it.
+#: A box belongs to the template of a host if so many different pages have it ...
 MANY_PAGES = 3
+#: ... and they are at least this share of the host's different pages.
+SHARE = 0.1
 #: Template hashes that are sent to every executor at most (8 bytes each); more are joined by page.
 BROADCAST = 2_000_000
 
@@ -31,6 +34,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Blocks that hold others and may recur as a whole.
+BOXES = frozenset("address aside center details dialog div dl fieldset figure footer form header hgroup menu nav ol search section table ul".split())
 #: Elements that never hold text of the article.
 BOILERPLATE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg template textarea title".split()
@@ -116,14 +121,14 @@ class Page(HTMLParser):
         self.elements.append(element)
 
     def template_hashes(self) -> list[int]:
-        """Hashes of the subtrees that may belong to a template: all outside articles but those around one."""
+        """Hashes of the boxes that may belong to a template: all outside articles but those around one."""
         around = set()
         for element in self.elements:
             if element.tag in CONTENT:
                 while element.parent:
                     element = element.parent
                     around.add(id(element))
-        return sorted({e.hash for e in self.elements if not e.content and id(e) not in around and e.tag not in ("html", "head", "body")})
+        return sorted({e.hash for e in self.elements if e.tag in BOXES and not e.content and id(e) not in around})
 
     def main_text(self, template: set[int]) -> str:
         """The blocks in page order without dropped elements and those of the template."""
@@ -152,13 +157,17 @@ def subtree_hashes(html: Column) -> Column:
     return of(html)
 
 
-def templates(pages: DataFrame, many: int = MANY_PAGES) -> DataFrame:
-    """``host`` and ``hash`` of subtrees that at least ``many`` different pages of a host have.
+def templates(pages: DataFrame, many: int = MANY_PAGES, share: float = SHARE) -> DataFrame:
+    """``host`` and ``hash`` of boxes that at least ``many`` different pages of a host have, and ``share`` of them all.
 
     Copies of a page count once, so a page that is served under many addresses isn't a template.
     """
-    found = pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), F.explode(subtree_hashes(F.col("html"))).alias("hash"))
-    return found.distinct().groupBy("host", "hash").count().where(F.col("count") >= many).select("host", "hash")
+    site, page = host(F.col("url")).alias("host"), F.xxhash64("html").alias("page")
+    found = pages.select(site, page, F.explode(subtree_hashes(F.col("html"))).alias("hash")).distinct()
+    found = found.groupBy("host", "hash").count().where(F.col("count") >= many)
+    # Only on hosts with many pages does the share ask for more than the count.
+    large = pages.select(site, page).distinct().groupBy("host").agg((F.count("*") * share).alias("least")).where(F.col("least") > many)
+    return found.join(large, "host", "left").where(F.col("least").isNull() | (F.col("count") >= F.col("least"))).select("host", "hash")
 
 
 def extract_text(pages: DataFrame, many: int = MANY_PAGES, broadcast: int = BROADCAST) -> DataFrame:

@@ -37,7 +37,7 @@ def test_templates_of_a_site_are_removed(spark):
     pages = spark.createDataFrame(rows, "page_id int, url string, html string")
     for broadcast in (1000, 0):
         got = {r.page_id: r.text for r in html_text.extract_text(pages, broadcast=broadcast).collect()}
-        assert got[3] == "Story 3 of the day" or got[3] == "Story 3 of the day\n\nMore"
+        assert got[3] == "Story 3 of the day\n\nMore"
         assert got[9] == "Our site & you\n\nStory 0 of the day\n\nMore"
 
 
