@@ -1,7 +1,7 @@
 """Main text of web pages: what a site repeats on page after page is its template, not text.
 
 Pages are parsed into a tree of block elements, and every box (a division, list, table and
-the like) outside articles is hashed with all it holds.  Spark counts on how many
+the like) is hashed with all it holds, inside articles too.  Spark counts on how many
 different pages of a host each hash occurs; boxes that recur on a good share of them are
 deleted, and the text of what remains is returned.  Elements whose tag or class says that
 they are menus, forms, comments and the like are deleted as well, so pages of sites with few
@@ -121,23 +121,26 @@ class Page(HTMLParser):
         self.elements.append(element)
 
     def template_hashes(self) -> list[int]:
-        """Hashes of the boxes that may belong to a template: all outside articles but those around one."""
+        """Hashes of the boxes that may belong to a template: all but those around an article."""
         around = set()
         for element in self.elements:
             if element.tag in CONTENT:
                 while element.parent:
                     element = element.parent
                     around.add(id(element))
-        return sorted({e.hash for e in self.elements if e.tag in BOXES and not e.content and id(e) not in around})
+        return sorted({e.hash for e in self.elements if e.tag in BOXES and id(e) not in around})
 
     def main_text(self, template: set[int]) -> str:
-        """The blocks in page order without dropped elements and those of the template."""
-        kept = [(e, text) for e, text in self.blocks if not e.dropped and not self._within(e, template)]
-        articles = [text for e, text in kept if e.content]
-        return "\n\n".join(articles or [text for _, text in kept])
+        """The blocks in page order without dropped elements and those of the template.
+
+        If that leaves nothing, the page repeats a whole article, which is its text all the same.
+        """
+        kept = [(e, text) for e, text in self.blocks if not e.dropped]
+        own = [text for e, text in kept if not self._within(e, template)]
+        return "\n\n".join(own or [text for e, text in kept if e.content])
 
     def _within(self, element: _Element | None, template: set[int]) -> bool:
-        while element and not element.content:
+        while element:
             if element.hash in template:
                 return True
             element = element.parent

@@ -41,6 +41,19 @@ def test_templates_of_a_site_are_removed(spark):
         assert got[9] == "Our site & you\n\nStory 0 of the day\n\nMore"
 
 
+def test_templates_inside_and_outside_articles(spark):
+    box = "<div><h3>Our picks</h3><p>Ten hats</p></div>"
+    html = [f"<body><article><p>Story {i}</p>{box}<p>The end</p></article></body>" for i in range(40)]
+    html[0] = f"<body><div><p>A long story</p></div><article><p>Teaser</p></article>{box}</body>"
+    for i in (1, 2, 3):  # three of forty pages are too few for a template
+        html[i] = f"<body><div><p>Story {i}</p><div><p>Same words</p></div></div></body>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", h) for i, h in enumerate(html)], "page_id int, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert got[0] == "A long story\n\nTeaser"
+    assert got[2] == "Story 2\n\nSame words"
+    assert got[9] == "Story 9\n\nThe end"
+
+
 def test_packing_is_gapless_and_whole(spark, docs, texts):
     from os import environ
     from tokenizers import Tokenizer
