@@ -1,24 +1,33 @@
 """Secrets in texts: fixed patterns, and a character network for what they miss.
 
 Three patterns find assigned passwords and tokens, cloud access keys and long hex strings.
-Every other long run of letters and digits is a candidate.  A small convolutional network
-reads its characters with the text around it and says how likely it is a secret.  It is
-trained on labelled findings; by default those are candidates of a bounded sample of the
-documents, labelled by the patterns.  Its scores are calibrated on findings that it has not
-seen, and the threshold is the highest that still finds a given share of their secrets.
+Every other run of mixed letters, digits or cases is a candidate.  A small convolutional
+network reads its characters with the text around it and says how likely it is a secret.
+
+By default it learns from secrets that the patterns find in any of the documents, put where
+other candidates stand, so that it can't lean on the words that the patterns need.  Scores are calibrated on findings that
+the network has not seen, and the threshold is the highest that still finds a given share of
+their secrets.
 """
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import unit_hash, with_row
+from snapsift.plans.session import saved
+
+from .shared import with_row
+
+log = logging.getLogger(__name__)
 
 #: What each kind looks like, and the fewest characters of the value or key.
 PATTERNS = {
@@ -33,10 +42,8 @@ _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[^0-9\s]*+[0-9])[A-Za-z0-9+/_.=-]{16,}+")
 BEFORE, AFTER = 24, 8
 
-#: Documents that labelled findings are taken from by default, at most about so many.
-SAMPLE = 20_000
-#: Labelled findings that a network is trained on, at most.
-FINDINGS = 6000
+#: Findings of each label that a network is trained on by default, at most.
+FINDINGS = 3000
 RECALL = 0.95
 FEWEST = 20
 FILTERS, WIDTH, CODES = 16, 5, 8
@@ -58,6 +65,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: s[1])  # stable: kinds stay in order
 
 
+def known_secrets(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
+    """The secrets in what the patterns found, without the words that gave them away, if they could be candidates."""
+    values = [PATTERNS["assign"][0].match(text, a, b)[2] if kind == "assign" else text[a:b] for kind, a, b in spans]
+    return [v for v in values if candidates(v) == [(0, len(v))]]
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
     """Runs of 16 and more characters that hold letters and digits."""
     return [m.span() for m in CANDIDATE.finditer(text) if re.search("[A-Za-z]", m[0])]
@@ -162,11 +175,13 @@ def _blanked(text: str) -> str:
 def train_network(findings: pd.DataFrame, recall: float = RECALL) -> SecretNetwork:
     """Train on ``text`` (see `in_context`) and ``secret`` (0 or 1); every fourth finding calibrates.
 
-    With too few findings of either label the network finds nothing.
+    With too few findings of either label the network finds nothing, which is logged as a warning.
     """
     network = SecretNetwork.fresh()
     secret = findings["secret"].to_numpy().astype(float)
     if min(secret.sum(), len(secret) - secret.sum()) < FEWEST:
+        log.warning("Secrets are found by patterns only: %d known secrets and %d other findings to learn from, %d of each are needed",
+                    secret.sum(), len(secret) - secret.sum(), FEWEST)
         return network
     texts = findings["text"].tolist()
     kept_back = np.arange(len(texts)) % 4 == 3
@@ -178,20 +193,39 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> SecretNetwo
     return network
 
 
-def labelled_findings(docs: DataFrame, sample: int = SAMPLE, most: int = FINDINGS) -> pd.DataFrame:
-    """Candidates of about ``sample`` documents, secret if the patterns find them, at most ``most``."""
-
-    @F.pandas_udf("array<struct<text: string, secret: int>>")
-    def label(texts: pd.Series) -> pd.Series:
-        def of(text: str | None) -> list[tuple[str, int]]:
-            base = pattern_spans(text or "")
-            return [(in_context(text, a, b), int(_overlaps(a, b, base))) for a, b in candidates(text or "")]
+def labelled_findings(docs: DataFrame, most: int = FINDINGS) -> pd.DataFrame:
+    """Known secrets (``secret`` 1) and candidates that the patterns miss (0) of all documents, at most ``most`` of each.
 
-        return texts.map(of)
+    Both are drawn by hash from the different ones.  The secrets stand in surroundings of
+    the candidates, without the words that the patterns need.
+    """
 
-    share = sample / max(docs.count(), 1)
-    found = docs.where(unit_hash(F.col("doc_id")) < share).select(F.explode(label("text")).alias("f")).select("f.*").distinct()
-    return found.orderBy(F.xxhash64("text"), "text").limit(most).toPandas()
+    def lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Each task passes on no more findings than could be drawn from it.
+        kept: tuple[dict, dict] = {}, {}
+        for batch in batches:
+            for text in batch["text"].dropna():
+                base = pattern_spans(text)
+                for value in known_secrets(text, base):
+                    kept[1][xxhash.xxh64_intdigest(value) >> 1] = " " * BEFORE + value + " " * AFTER
+                for a, b in candidates(text):
+                    if not _overlaps(a, b, base):
+                        place, key = in_context(text, a, b), xxhash.xxh64_intdigest(text[a:b]) >> 1
+                        kept[0][key] = min(place, kept[0].get(key, place))
+                for found in kept:
+                    if len(found) > 4 * most:
+                        for key in sorted(found)[most:]:
+                            del found[key]
+        for known, found in enumerate(kept):
+            keys = sorted(found)[:most]
+            yield pd.DataFrame({"known": known, "key": np.array(keys, np.int64), "text": pd.Series([found[k] for k in keys], dtype=object)})
+
+    found = saved(docs.select("text").mapInPandas(lowest, "known int, key long, text string"), "findings")
+    found = found.groupBy("known", "key").agg(F.min("text").alias("text"))
+    secrets, others = (found.where(F.col("known") == known).orderBy("key").limit(most).toPandas()["text"].tolist() for known in (1, 0))
+    places = [others[i % len(others)] for i in range(len(secrets))] if others else secrets
+    secrets = [place[:BEFORE] + s[BEFORE:-AFTER] + place[-AFTER:] for s, place in zip(secrets, places)]
+    return pd.DataFrame({"text": secrets + others, "secret": [1.0] * len(secrets) + [0.0] * len(others)})
 
 
 def secret_spans(text: Column, network: SecretNetwork) -> Column:

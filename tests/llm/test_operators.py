@@ -202,6 +202,33 @@ def test_secrets_by_pattern_and_by_network(spark):
     assert found == {1: ["model"], 2: [], 3: []}
 
 
+def _made_up_key(rng):
+    return "k7" + "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=22))
+
+
+@pytest.fixture(scope="module")
+def rare_secrets(spark):
+    """Many harmless candidates, 40 secrets that the patterns find and 40 that they miss; all are made up."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(4000):
+        words = [f"{rng.choice(['report', 'summary', 'minutes', 'invoice'])}-{rng.randrange(10**4)}-final.of.may" for _ in range(5)]
+        extra = f"token = {_made_up_key(rng)}" if i % 100 == 0 else f"use {_made_up_key(rng)}" if i % 100 == 1 else ""
+        rows.append((i, " and ".join(words) + f" {extra} today"))
+    return spark.createDataFrame(rows, "doc_id int, text string").repartition(4)
+
+
+def test_rare_secrets_are_all_learned_from(rare_secrets):
+    findings = secret_scan.labelled_findings(rare_secrets)
+    assert (findings.secret == 1).sum() == 40 and (findings.secret != 1).sum() == secret_scan.FINDINGS
+
+
+def test_too_few_secrets_are_reported(spark, caplog):
+    few = spark.createDataFrame([(1, "token = k7abcdEFGH23"), (2, "see report-2024-final.of.may")], "doc_id int, text string")
+    assert [len(r.secrets) for r in secret_scan.find_secrets(few).orderBy("doc_id").collect()] == [1, 0]
+    assert "1 known secrets" in caplog.text
+
+
 def test_secrets_are_masked(spark):
     rows = spark.createDataFrame([(1, "a token=abcdef1 b", 17)], "doc_id int, text string, n_chars int")
     assert [tuple(r) for r in secret_scan.mask_secrets(rows).collect()] == [(1, "a [secret] b", 12)]
