@@ -5,7 +5,9 @@ Every other run of mixed letters, digits or cases is a candidate.  A small convo
 network reads its characters with the text around it and says how likely it is a secret.
 
 By default it learns from secrets that the patterns find in any of the documents, put where
-other candidates stand, so that it can't lean on the words that the patterns need.  Scores are calibrated on findings that
+other candidates stand, so that it can't lean on the words that the patterns need.  What the
+patterns miss may be a secret or not: candidates that look like known secrets to a
+network that hasn't seen them are left out when the final one is trained.  Scores are calibrated on findings that
 the network has not seen, and the threshold is the highest that still finds a given share of
 their secrets.
 """
@@ -44,6 +46,8 @@ BEFORE, AFTER = 24, 8
 
 #: Findings of each label that a network is trained on by default, at most.
 FINDINGS = 3000
+#: Disguised copies of known secrets that are added where there are fewer secrets.
+DISGUISED = 1000
 RECALL = 0.95
 FEWEST = 20
 FILTERS, WIDTH, CODES = 16, 5, 8
@@ -172,29 +176,61 @@ def _blanked(text: str) -> str:
     return " " * BEFORE + text[BEFORE:-AFTER] + " " * AFTER
 
 
+def _disguised(text: str, rng: np.random.Generator) -> str:
+    """The finding with other letters and digits in its secret, often shortened: no secret is bound to its characters."""
+    secret = text[BEFORE:-AFTER]
+    secret = secret[: max(8, int(rng.integers(8, 41)))]
+    letters, digits = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    drawn = [str(rng.choice(list(letters if c.isalpha() else digits))) if c.isalnum() else c for c in secret]
+    return text[:BEFORE] + "".join(drawn) + text[-AFTER:]
+
+
 def train_network(findings: pd.DataFrame, recall: float = RECALL) -> SecretNetwork:
-    """Train on ``text`` (see `in_context`) and ``secret`` (0 or 1); every fourth finding calibrates.
+    """Train on ``text`` (see `in_context`) and ``secret`` (1, 0, or null if not known); every fourth finding of a label calibrates.
 
-    With too few findings of either label the network finds nothing, which is logged as a warning.
+    Of the findings not known, those that score like secrets teach nothing and the others
+    count as harmless.  With too few findings of either kind the network finds nothing,
+    which is logged as a warning.
     """
     network = SecretNetwork.fresh()
-    secret = findings["secret"].to_numpy().astype(float)
+    label = findings["secret"].to_numpy(float, na_value=np.nan)
+    secret = (label == 1).astype(float)
     if min(secret.sum(), len(secret) - secret.sum()) < FEWEST:
         log.warning("Secrets are found by patterns only: %d known secrets and %d other findings to learn from, %d of each are needed",
                     secret.sum(), len(secret) - secret.sum(), FEWEST)
         return network
+    rng = np.random.default_rng(0)
     texts = findings["text"].tolist()
-    kept_back = np.arange(len(texts)) % 4 == 3
-    fit, rest = np.flatnonzero(~kept_back), np.flatnonzero(kept_back)
-    upper = [texts[i].upper() for i in fit if secret[i]]  # secrets stay secrets in capitals
-    network.train([texts[i] for i in fit] + upper, np.concatenate((secret[fit], np.ones(len(upper)))))
-    if secret[rest].any():
-        network.calibrate([texts[i] for i in rest], secret[rest], recall)
+    kept_back = np.zeros(len(texts), bool)
+    for known in (0, 1):
+        kept_back[np.flatnonzero(secret == known)[3::4]] = True
+    secrets = np.repeat(np.flatnonzero(secret), max(1, DISGUISED // int(secret.sum())))
+    texts += [_disguised(texts[i], rng) for i in secrets]
+    kept_back = np.concatenate((kept_back, kept_back[secrets]))
+    label, secret = (np.concatenate((x, np.ones(len(secrets)))) for x in (label, secret))
+
+    def fit(network: SecretNetwork, used: np.ndarray) -> None:
+        upper = [texts[i].upper() for i in used if secret[i]]  # secrets stay secrets in capitals
+        network.train([texts[i] for i in used] + upper, np.concatenate((secret[used], np.ones(len(upper)))))
+
+    used = ~kept_back
+    unknown = np.isnan(label)
+    alike = np.zeros(len(texts), bool)
+    for half in (0, 1) if unknown.any() else ():  # each half is judged by a network that hasn't learned from it
+        judged = unknown & (np.cumsum(unknown) % 2 == half)
+        judge = SecretNetwork.fresh()
+        fit(judge, np.flatnonzero(used & ~judged))
+        score = judge.logits(texts)
+        alike |= judged & (score >= np.quantile(score[kept_back & (secret == 1)], 1 - recall))
+    used &= ~alike
+    fit(network, np.flatnonzero(used))
+    rest = np.flatnonzero(kept_back)
+    network.calibrate([texts[i] for i in rest], secret[rest], recall)
     return network
 
 
 def labelled_findings(docs: DataFrame, most: int = FINDINGS) -> pd.DataFrame:
-    """Known secrets (``secret`` 1) and candidates that the patterns miss (0) of all documents, at most ``most`` of each.
+    """Known secrets (``secret`` 1) and candidates that the patterns miss (null) of all documents, at most ``most`` of each.
 
     Both are drawn by hash from the different ones.  The secrets stand in surroundings of
     the candidates, without the words that the patterns need.
@@ -225,7 +261,7 @@ def labelled_findings(docs: DataFrame, most: int = FINDINGS) -> pd.DataFrame:
     secrets, others = (found.where(F.col("known") == known).orderBy("key").limit(most).toPandas()["text"].tolist() for known in (1, 0))
     places = [others[i % len(others)] for i in range(len(secrets))] if others else secrets
     secrets = [place[:BEFORE] + s[BEFORE:-AFTER] + place[-AFTER:] for s, place in zip(secrets, places)]
-    return pd.DataFrame({"text": secrets + others, "secret": [1.0] * len(secrets) + [0.0] * len(others)})
+    return pd.DataFrame({"text": secrets + others, "secret": [1.0] * len(secrets) + [np.nan] * len(others)})
 
 
 def secret_spans(text: Column, network: SecretNetwork) -> Column:

@@ -229,6 +229,12 @@ def test_too_few_secrets_are_reported(spark, caplog):
     assert "1 known secrets" in caplog.text
 
 
+def test_network_finds_what_the_patterns_miss(rare_secrets):
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secret_scan.find_secrets(rare_secrets).collect()}
+    assert sum("model" in found[i] for i in range(1, 4000, 100)) >= 36
+    assert sum("model" in kinds for i, kinds in found.items() if i % 100 > 1) <= 40
+
+
 def test_secrets_are_masked(spark):
     rows = spark.createDataFrame([(1, "a token=abcdef1 b", 17)], "doc_id int, text string, n_chars int")
     assert [tuple(r) for r in secret_scan.mask_secrets(rows).collect()] == [(1, "a [secret] b", 12)]
