@@ -101,6 +101,8 @@ class SecretNetwork:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 2.0  # finds nothing
+    #: Share of secrets among the unseen findings that reach the threshold.
+    precision: float = float("nan")
 
     @classmethod
     def fresh(cls, seed: int = 0) -> SecretNetwork:
@@ -164,8 +166,10 @@ class SecretNetwork:
             error = _sigmoid(self.scale * z + self.shift) - secret
             self.scale = max(0.05, self.scale - 0.1 * float((error * z).mean()))
             self.shift -= 0.1 * float(error.mean())
-        found = np.sort(_sigmoid(self.scale * z + self.shift)[secret == 1])
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))]))
+        chances = _sigmoid(self.scale * z + self.shift)
+        found = np.sort(chances[secret == 1])
+        self.threshold = float(found[int((1 - recall) * len(found))])
+        self.precision = float(secret[chances >= self.threshold].mean())
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -226,6 +230,8 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> SecretNetwo
     fit(network, np.flatnonzero(used))
     rest = np.flatnonzero(kept_back)
     network.calibrate([texts[i] for i in rest], secret[rest], recall)
+    log.info("Secrets by network: threshold %.3g finds %.0f %% of unseen secrets; of the unseen findings that reach it, at least %.1f %% are secrets",
+             network.threshold, 100 * recall, 100 * network.precision)
     return network
 
 

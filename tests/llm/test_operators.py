@@ -235,6 +235,17 @@ def test_network_finds_what_the_patterns_miss(rare_secrets):
     assert sum("model" in kinds for i, kinds in found.items() if i % 100 > 1) <= 40
 
 
+def test_threshold_keeps_the_recall_where_secrets_are_rare():
+    rng = random.Random(6)
+    texts = [secret_scan.in_context(_made_up_key(rng), 0, 24) for _ in range(1000)]
+    secret = np.array([i % 20 == 0 for i in range(1000)], float)
+    network = secret_scan.SecretNetwork.fresh()
+    network.calibrate(texts, secret)
+    reached = network.chances(texts) >= network.threshold
+    assert reached[secret == 1].mean() >= 0.95
+    assert network.precision == pytest.approx(secret[reached].mean())
+
+
 def test_secrets_are_masked(spark):
     rows = spark.createDataFrame([(1, "a token=abcdef1 b", 17)], "doc_id int, text string, n_chars int")
     assert [tuple(r) for r in secret_scan.mask_secrets(rows).collect()] == [(1, "a [secret] b", 12)]
