@@ -41,7 +41,8 @@ PATTERNS = {
 _ASSIGNED = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: The same runs as those of the hex pattern that are long enough.
 _LONG_HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[^0-9\s]*+[0-9])[A-Za-z0-9+/_.=-]{16,}+")
+#: Runs with a digit, or with a capital after a small letter.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9]|[A-Z0-9+/_.=-]*+[a-z][a-z0-9+/_.=-]*+[A-Z])[A-Za-z0-9+/_.=-]{8,}+")
 BEFORE, AFTER = 24, 8
 
 #: Findings of each label that a network is trained on by default, at most.
@@ -76,7 +77,7 @@ def known_secrets(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 and more characters that hold letters and digits."""
+    """Runs of 8 and more characters that hold letters and digits, or small letters and then capitals."""
     return [m.span() for m in CANDIDATE.finditer(text) if re.search("[A-Za-z]", m[0])]
 
 

@@ -246,6 +246,11 @@ def test_threshold_keeps_the_recall_where_secrets_are_rare():
     assert network.precision == pytest.approx(secret[reached].mean())
 
 
+def test_short_and_letter_only_runs_are_candidates():
+    text = "pwd: hT7kQ2xZ9m, QwLkZmXpRtVbNcHs; Donaudampfschiff 1234567890 UNDERSTOOD a1b2"
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == ["hT7kQ2xZ9m", "QwLkZmXpRtVbNcHs"]
+
+
 def test_secrets_are_masked(spark):
     rows = spark.createDataFrame([(1, "a token=abcdef1 b", 17)], "doc_id int, text string, n_chars int")
     assert [tuple(r) for r in secret_scan.mask_secrets(rows).collect()] == [(1, "a [secret] b", 12)]
