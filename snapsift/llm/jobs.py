@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapsift.plans.session import saved, shared_dir
 
-from . import digest_report, html_text, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
+from . import digest_report, html_text, language, mixing, nearest, packing, quality, ranked_search, resampling, secret_scan, simhash, toxicity, warc
 from .shared import prepared
 
 
@@ -104,3 +104,18 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "fingerprint": F.base64("fingerprint"),
         "edited_fingerprint": F.base64("edited_fingerprint"),
     })
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that score highest for the words of each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=20)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and the tenth of the documents drawn by it."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=10, least_words=20)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    return nearest.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)

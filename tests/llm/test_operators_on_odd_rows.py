@@ -25,6 +25,7 @@ CLASHES = ["row", "size", "votes", "secrets", "key", "copies", "kept", "fingerpr
 JOBS = [
     jobs.page_texts, jobs.packed_sequences, jobs.document_languages, jobs.near_duplicate_documents, jobs.document_toxicity,
     jobs.document_quality, jobs.archived_pages, jobs.document_secrets, jobs.mixed_sources, jobs.document_fingerprints,
+    jobs.resampled_documents,
 ]
 
 
@@ -35,6 +36,7 @@ def tables(spark, tmp_path_factory):
         frame = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
         clashing(frame.withColumn("n_chars", F.length("text").cast("long"))).write.parquet(f"{folder}/documents.parquet")
         clashing(spark.createDataFrame(pages, "page_id long, url string, html string")).write.parquet(f"{folder}/pages.parquet")
+        spark.createDataFrame([(1, TEXT), (2, None)] if docs else [], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
         spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
         return str(folder)
 
