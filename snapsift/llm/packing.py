@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -23,39 +25,68 @@ VOCABULARY = "word_bpe_49k.json"
 #: Token that ends each document.
 END = 1
 SEQUENCE = 4096
-#: Pieces of one length that one task ranks.
-SHARD = 100_000
-#: Distinct words whose tokens a worker remembers.
+#: Bytes of pieces of one length that one task ranks, and what a piece takes beside its token ids.
+SHARD_BYTES, PIECE_BYTES = 64 << 20, 640
+#: Distinct words whose tokens a worker remembers, and as many older ones.
 WORDS_KEPT = 500_000
+#: Signs that often close a word.
+SIGNS = ".,;:!?"
 
 PIECE = "piece: int, start: long, length: long, ids_crc32: long"
 
 
-class _WordTokens(dict):
-    """The token ids of single words as little-endian bytes, filled as words turn up.
+class _Tokenizer:
+    """Token ids of texts as little-endian bytes, put together from those of their words.
 
-    The vocabulary drops white space and never joins tokens across it.
+    The vocabulary drops white space, never joins tokens across it and ignores case.  The
+    words of a batch that are new get their tokens in one call.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(path).encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        self[word] = ids = np.array(self.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-
-_words = lru_cache(1)(_WordTokens)
+        self.known, self.before = {"": b""}, {}
+
+    def _learn(self, words: set[str]) -> None:
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > WORDS_KEPT:
+            # Words that are still in use are taken over from the older half of the memory.
+            self.before, self.known, new = self.known, {"": b""}, words - {""}
+        again = new & self.before.keys()
+        self.known.update((word, self.before[word]) for word in again)
+        new = list(new - again)
+        found = self.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right")
+        self.known.update((word, ids[a:b]) for word, a, b in zip(new, [0, *ends.tolist()], ends.tolist()))
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text and its end token, four bytes each."""
+        split = [_cased_down(text or "").replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        # Closing signs after a letter or digit are tokens of their own, so the words can be shared without them.
+        closed = {word: stem for word in words - self.known.keys() if (stem := word.rstrip(SIGNS)) != word and stem[-1:].isalnum()}
+        self._learn((words - closed.keys()).union(closed.values(), (word[len(stem) :] for word, stem in closed.items())))
+        known = self.known
+        known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in closed.items())
+        for text in split:
+            yield b"".join(map(known.__getitem__, text)) + END.to_bytes(4, "little")
+
+
+def _cased_down(text: str) -> str:
+    """``text`` in lower case, unless that could change its tokens.
+
+    A capital sigma depends on the letters around it, and small letters join with accents
+    that capitals stay apart from.
+    """
+    small = text.lower()
+    return small if "\u03a3" not in text and is_normalized("NFC", small) else text
 
 
-def token_bytes(text: str | None, path: str) -> bytes:
-    """The ids of a document and its end token, four little-endian bytes each."""
-    words = _words(path)
-    return b"".join([words[w] for w in (text or "").replace("\n", " ").split(" ")]) + END.to_bytes(4, "little")
+@lru_cache(1)
+def _tokenizer(path: str) -> _Tokenizer:
+    return _Tokenizer(path)
 
 
 def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUENCE, with_ids: bool = False) -> Column:
@@ -64,16 +95,15 @@ def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUE
 
     @F.pandas_udf(f"array<struct<{PIECE}{', ids: array<int>' * with_ids}>>")
     def cut(texts: pd.Series) -> pd.Series:
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+        tokenizer = _tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
-        def of(text: str | None) -> list[tuple]:
-            ids = token_bytes(text, path)
+        def of(ids: bytes) -> list[tuple]:
             step = 4 * sequence
             parts = [ids[i : i + step] for i in range(0, len(ids), step)]
             own = lambda part: (np.frombuffer(part, "<i4"),) * with_ids
             return [(k, k * sequence, len(part) // 4, zlib.crc32(part), *own(part)) for k, part in enumerate(parts)]
 
-        return texts.map(of)
+        return pd.Series(map(of, tokenizer(texts)), dtype=object)
 
     return cut(text)
 
@@ -124,9 +154,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, sequence: int = SEQU
     slots = plan_slots(counts, sequence)
 
     # A length's pieces are dealt over shards of bounded size; a shard's ranks follow those of the shards before it.
-    widest = max(counts.values(), default=0)
-    spread = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(-(-widest // SHARD) or 1))
-    cut = cut.withColumn("shard", spread)
+    piece_bytes = PIECE_BYTES + 4 * F.col("length") * int(with_ids)
+    shards = F.floor(max(counts.values(), default=0) * piece_bytes / SHARD_BYTES) + 1
+    cut = cut.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), shards))
     before = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     firsts = cut.groupBy("length", "shard").count().select(
         "length", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")

@@ -73,6 +73,21 @@ def test_packing_is_gapless_and_whole(spark, docs, texts):
     assert max(used.values()) <= 4096 and len(used) <= 1.01 * sum(used.values()) / 4096 + 1
 
 
+def test_tokens_of_words_are_those_of_whole_texts(monkeypatch):
+    from os import environ
+    from tokenizers import Tokenizer
+
+    path = f"{environ['TOKENIZER_DIR']}/{packing.VOCABULARY}"
+    encode = Tokenizer.from_file(path).encode
+    monkeypatch.setattr(packing, "WORDS_KEPT", 300)  # forget words on the way
+    tokenizer = packing._Tokenizer(path)
+    rng = random.Random(2)
+    parts = [*"aBßÅéñΣσςİıǰJHT½²٣漢字🙂'\".,;:!?-_$ \n\t\r\x00\x85\xa0\u2028\u200b", "'s", "'LL", "don't", "\u030c", "\u0331", "e\u0301", "\u212b", "ΑΣ", "word", "The", ", ", " "]
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(50)]
+        assert [np.frombuffer(ids, "<u4").tolist()[:-1] for ids in tokenizer(texts)] == [encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_languages_held_out(spark, data_dir, docs):
     found = jobs.document_languages(spark, f"{data_dir}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
