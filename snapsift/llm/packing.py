@@ -66,7 +66,7 @@ class _Tokenizer:
         split = [_cased_down(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         # Closing signs after a letter or digit are tokens of their own, so the words can be shared without them.
-        closed = {word: stem for word in words - self.known.keys() if (stem := word.rstrip(SIGNS)) != word and stem[-1:].isalnum()}
+        closed = {word: stem for word in words - self.known.keys() if (stem := word.rstrip(SIGNS)) != word and stem[-1:].lower()[-1:].isalnum()}
         self._learn((words - closed.keys()).union(closed.values(), (word[len(stem) :] for word, stem in closed.items())))
         known = self.known
         known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in closed.items())
