@@ -21,7 +21,7 @@ from ..operators import places as P
 from ..operators import index as I
 from ..operators import snapshot as S
 from ..operators import works as W
-from ..plans import reindex
+from ..plans import growth, reindex
 from ..plans.session import saved, shared_dir, use_snapshot_settings
 from ..sources.tables import read_table
 
@@ -364,3 +364,10 @@ def rebuild_works_index_by_id(spark: SparkSession, base: str) -> DataFrame:
 def plan_part_reloads(spark: SparkSession, base: str, prefix: str = "s3://example-snapshot-bucket/data/") -> DataFrame:
     """Which landed part files to load, reload or hold back after each sync round."""
     return S.plan_part_reloads(_t(spark, base, "part_listings"), _t(spark, base, "snapshot_manifest"), prefix)
+
+
+def snapshot_growth_profile(spark: SparkSession, base: str, profiles: str | None = None) -> DataFrame:
+    """How the works snapshot grew with each update folder; ``profiles`` keeps what earlier runs found."""
+    profiles = profiles or shared_dir(spark, "folder-profiles")
+    growth.profile_folders(_t(spark, base, "work_lines"), profiles)
+    return growth.growth_profile(spark, profiles)
