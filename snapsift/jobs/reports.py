@@ -18,6 +18,8 @@ from ..operators import similarity as M
 from ..operators import articles as R
 from ..operators import fields as N
 from ..operators import places as P
+from ..operators import publications as D
+from ..operators import search as Q
 from ..operators import index as I
 from ..operators import snapshot as S
 from ..operators import works as W
@@ -371,3 +373,21 @@ def snapshot_growth_profile(spark: SparkSession, base: str, profiles: str | None
     profiles = profiles or shared_dir(spark, "folder-profiles")
     growth.profile_folders(_t(spark, base, "work_lines"), profiles)
     return growth.growth_profile(spark, profiles)
+
+
+def indexed_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """The version of its work that each raw-index document met, and how many have followed."""
+    return S.indexed_version_history(_t(spark, base, "indexed_docs"), _t(spark, base, "work_lines"))
+
+
+# --- publications and search ---------------------------------------------------------------------
+
+
+def merge_duplicate_works(spark: SparkSession, base: str) -> DataFrame:
+    """Current works grouped into publications, with the articles that they lead to."""
+    return D.merge_duplicate_works(*(_t(spark, base, name) for name in ("work_lines", "work_locations", "article_lines")))
+
+
+def search_works_by_topic(spark: SparkSession, base: str) -> DataFrame:
+    """The ten works whose titles best match each topic's name."""
+    return Q.search_works_by_topic(_t(spark, base, "work_lines"), _t(spark, base, "entity_lines"))

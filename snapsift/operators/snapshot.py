@@ -173,7 +173,12 @@ _ROW_BITS = 33
 
 
 def work_change_log(work_lines: DataFrame) -> DataFrame:
-    """Inserts, updates and unchanged re-deliveries of each work, in version order.
+    """Inserts, updates and unchanged re-deliveries of each work: ``line_id``, ``id``, ``folder_date``, ``change``."""
+    return ordered_changes(work_lines).drop("pos")
+
+
+def ordered_changes(work_lines: DataFrame) -> DataFrame:
+    """The change log with ``pos``, which grows from version to version of a work.
 
     A line's content is its parsed value without the heavy abstract field,
     compared as a fingerprint of the key-sorted value.
@@ -204,7 +209,7 @@ def work_change_log(work_lines: DataFrame) -> DataFrame:
     starts = ends.select("task", F.lag("last_pos").over(Window.orderBy("task")).alias("before_task"))
     first_in_task = F.col("pos") == F.shiftleft(task, _ROW_BITS)
     located = ranked.join(F.broadcast(starts), task == starts.task, "left").select(
-        "line_id", "id", "folder_date", "content", F.when(first_in_task, F.col("before_task")).otherwise(F.col("pos") - 1).alias("prev_pos")
+        "line_id", "id", "folder_date", "content", "pos", F.when(first_in_task, F.col("before_task")).otherwise(F.col("pos") - 1).alias("prev_pos")
     )
     prev = ranked.select(F.col("pos").alias("prev_pos"), F.col("id").alias("prev_id"), F.col("content").alias("prev_content"))
     paired = located.join(prev, "prev_pos", "left")
@@ -213,7 +218,31 @@ def work_change_log(work_lines: DataFrame) -> DataFrame:
         .when(F.col("prev_content") == F.col("content"), F.lit("unchanged"))
         .otherwise(F.lit("update"))
     )
-    return paired.select("line_id", "id", "folder_date", change.alias("change"))
+    return paired.select("line_id", "id", "folder_date", change.alias("change"), "pos")
+
+
+def indexed_version_history(indexed_docs: DataFrame, work_lines: DataFrame) -> DataFrame:
+    """Which version of its work each raw-index document met when it was written, and how many have followed.
+
+    A version, a line that changed its work, is in force from its folder's date until the next
+    one is; of those with one date only the last is.  A work's versions are summed up by date
+    before they meet its documents, so what a document is held against is bounded by the
+    number of folders, however many versions and documents the work has.
+
+    Returns ``index_name``, ``doc_id``, ``work_id``, ``line_id`` (null if no version was in force
+    yet) and ``n_newer``.
+    """
+    versions = ordered_changes(work_lines).where("change <> 'unchanged'")
+    dated = versions.groupBy("id", "folder_date").agg(F.max_by("line_id", "pos").alias("line_id"), F.count("*").alias("n"))
+    days = dated.groupBy("id").agg(F.collect_list(F.struct("folder_date", "line_id", "n")).alias("days"))
+    raw = indexed_docs.where(F.col("index_name").startswith("raw_")).dropDuplicates(["index_name", "doc_id"])
+    raw = raw.select("index_name", "doc_id", parse_fields("body", ["id"])["id"].alias("id"), F.to_date("indexed_at").alias("written"))
+    met = raw.join(days, "id")
+    begun = F.array_max(F.filter("days", lambda d: d["folder_date"] <= F.col("written")))
+    met = met.select("index_name", "doc_id", F.col("id").alias("work_id"), begun.alias("met"), "days")
+    later = F.filter("days", lambda d: F.col("met").isNull() | (d["folder_date"] > F.col("met.folder_date")))
+    newer = F.aggregate(later, F.lit(0).cast("long"), lambda n, d: n + d["n"])
+    return met.select("index_name", "doc_id", "work_id", "met.line_id", newer.alias("n_newer"))
 
 
 def _top_level(lines: DataFrame) -> DataFrame:
