@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +14,17 @@ from .records import json_int
 DEFAULT_YEARS = tuple(range(2020, 2026))
 
 
-def years_in(text: str) -> list[int]:
-    """The whole numbers of a comma-separated list, ascending; other items are passed over."""
-    return sorted({int(year) for year in re.findall(r"(?:^|,)\s*([+-]?\d+)\s*(?=,|$)", text)})
+def chosen_years(years: str | Iterable[int] | None = None) -> list[int]:
+    """The years that a split selects, ascending.
+
+    A text lists them with commas between; items other than whole numbers are passed over, so
+    it may select none.  Nothing or an empty text stands for the default.
+    """
+    if not years and not isinstance(years, (list, tuple, set)):
+        return list(DEFAULT_YEARS)
+    if isinstance(years, str):
+        years = (int(item) for item in re.findall(r"(?:^|,)\s*([+-]?\d+)\s*(?=,|$)", years))
+    return sorted(set(years))
 
 
 def json_year(line: Column, key: str = "publication_year") -> Column:

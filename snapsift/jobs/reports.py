@@ -150,8 +150,8 @@ def resolve_publication_year(spark: SparkSession, base: str) -> DataFrame:
     return S.resolve_publication_year(_t(spark, base, "work_lines"))
 
 
-def select_split_years(spark: SparkSession, base: str) -> DataFrame:
-    return S.select_split_years(_t(spark, base, "work_lines"))
+def select_split_years(spark: SparkSession, base: str, years: str = "") -> DataFrame:
+    return S.select_split_years(_t(spark, base, "work_lines"), years)
 
 
 def parse_work_dates(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Authors of one work are linked through a star on the work's smallest author
 id instead of all pairs, which keeps the edge count linear in authorships.
-Components are found by merging nodes into a neighbour, round by round.  Each
+Components are found by merging nodes into a neighbour, round by round, until the edges left fit one task.  Each
 round's edges are written to the shared checkpoint folder, so the lineage stays
 short and a lost executor only costs the current round.
 """
@@ -21,6 +21,10 @@ from snapsift.plans.session import saved
 from .works import authorships, current_works
 
 
+#: Edges that one task joins at a time.
+EDGES = 1_000_000
+
+
 def coauthor_edges(work_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes (``id``) and star edges (``src``, ``dst``) of current works' authors."""
     ids = F.array_distinct(F.filter(F.transform(authorships(F.col("authorships")), lambda a: a["author"]["id"]), lambda x: x.isNotNull()))
@@ -66,7 +70,7 @@ def _thinned(edges: DataFrame) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= 1_000_000:
+            if size >= EDGES:
                 yield star(held)
                 held, size = [], 0
         if size:
@@ -79,7 +83,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id in its component) for every row of ``nodes``.
 
     Each round thins the edges within their partitions, then merges every node into the
-    neighbour that comes first in a fixed random order, until no edge is left.  The node
+    neighbour that comes first in a fixed random order, until one task can join the rest.  The node
     that comes last in a component is never merged into, so the rounds end; on a path
     about two nodes in five go each round.  A hub's edges all vanish in the round that
     merges its neighbours.
@@ -88,7 +92,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     rounds = []
     while True:
         edges = saved(_thinned(edges), "edges")
-        if edges.isEmpty():
+        left = edges.count()
+        if left <= EDGES:
+            # What fits one task becomes stars around one node of each component.
+            stars = saved(_thinned(edges.repartition(1)), "merges") if left else edges
+            rounds.append(stars.select(F.col("src").alias("id"), F.col("dst").alias("into")))
             break
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         order = lambda end: F.struct(F.xxhash64(F.lit(len(rounds)), end).alias("at"), F.col(end).alias("id"))

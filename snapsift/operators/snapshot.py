@@ -11,7 +11,7 @@ from ..functions.dates import lenient_timestamp
 from ..functions.jsontext import HEAVY_KEYS, drop_json_keys
 from ..functions.types import inferred_type
 from ..functions.records import folder_date, is_corrupt, is_object, members, parse_fields, value_kind
-from ..functions.years import DEFAULT_YEARS, resolve_year
+from ..functions.years import chosen_years, resolve_year
 from .articles import content_key
 from .works import valid_lines
 
@@ -134,10 +134,10 @@ def resolve_publication_year(work_lines: DataFrame) -> DataFrame:
     return work_lines.select("line_id", resolve_year(F.col("line")).alias("pub_year"))
 
 
-def select_split_years(work_lines: DataFrame, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
-    """The selected years that at least one line resolves to, ascending."""
+def select_split_years(work_lines: DataFrame, years: str | Iterable[int] | None = None) -> DataFrame:
+    """Those of the years chosen by :func:`chosen_years` that at least one line resolves to, ascending."""
     y = resolve_year(F.col("line"))
-    found = work_lines.select(y.alias("pub_year")).where(F.col("pub_year").isin(*years)).distinct()
+    found = work_lines.select(y.alias("pub_year")).where(F.col("pub_year").isin(chosen_years(years))).distinct()
     return found.orderBy("pub_year")
 
 

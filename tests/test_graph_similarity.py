@@ -5,12 +5,16 @@ import random
 from pyspark.sql import functions as F
 
 from snapsift.functions.text import title_words
+import pytest
+from snapsift.operators import graph
 from snapsift.operators.graph import coauthor_components, connected_components
 from snapsift.operators.similarity import near_duplicate_titles
 from snapsift.operators.works import current_works
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("edges_at_once", [1_000_000, 40])
+def test_components_match_union_find(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(graph, "EDGES", edges_at_once)
     rng = random.Random(7)
     nodes = [f"n{i:03d}" for i in range(120)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)]

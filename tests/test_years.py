@@ -1,12 +1,13 @@
 from pyspark.sql import functions as F
 
-from snapsift.functions.years import years_in, resolve_year
+from snapsift.functions.years import chosen_years, resolve_year
 from snapsift.operators.snapshot import select_split_years
 
 
 def test_year_list_rules():
-    assert years_in("") == []
-    assert years_in(" 2021, ,2019,2021,x ,20 20") == [2019, 2021]
+    assert chosen_years("") == chosen_years() == list(range(2020, 2026))
+    assert chosen_years(" 2021, ,2019,2021,x ,20 20") == [2019, 2021]
+    assert chosen_years("x, 2.5") == chosen_years([]) == []
 
 
 LINES = [
