@@ -106,7 +106,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             other = "dst" if end == "src" else "src"
             edges = edges.join(into, F.col(end) == F.col("id")).select(F.col("into").alias(end), other)
-        edges = edges.where("src <> dst").distinct()
+        edges = edges.select("src", "dst").where("src <> dst").distinct()
     ends = nodes.select("id", F.col("id").alias("end"))
     for into in rounds:
         step = into.select(F.col("id").alias("end"), "into")
