@@ -52,8 +52,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(3, 1).alias("held_out"))
     labels = _table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     model = toxicity.train_toxicity(docs.where(~F.col("held_out")).select("doc_id", "text").join(labels, "doc_id"))
-    scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("t"))
+    return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.7).cast("int").alias("predicted"), F.col("t.sentences").alias("offending"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def train_languages(labelled: DataFrame, sample: int = SAMPLE) -> ContextTrees |
     if not counts:
         return None
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))
-    taken = rows.where(unit_hash(F.col("doc_id")) < share[F.col("lang")]).select("lang", "doc_id", "text").toPandas()
+    # Rows without an id, or with the same one, are drawn by their texts, and repeated rows are drawn once.
+    taken = rows.where(unit_hash(F.col("doc_id"), F.col("text")) < share[F.col("lang")]).select("lang", "doc_id", "text").distinct().toPandas()
     taken = taken.sort_values(["lang", "doc_id", "text"])
     return fit_trees({lang: part.tolist() for lang, part in taken.groupby("lang")["text"]})
 

@@ -87,11 +87,11 @@ def _round_group(docs: Column) -> Column:
 def _rounded(docs: DataFrame, widest: int) -> DataFrame:
     """``docs`` with whole ``copies``, rounded down the reduction tree of each source.
 
-    ``docs`` has source, n_docs, doc_id, size, text_hash and copies; ``widest`` is the
-    largest ``n_docs``.
+    ``docs`` has source, n_docs, doc_id, size, text_hash, repeat and copies; ``widest`` is
+    the largest ``n_docs``.
     """
     whole = F.floor("copies")
-    key = F.xxhash64("doc_id", "text_hash", "size")
+    key = F.xxhash64("doc_id", "text_hash", "size", "repeat")
     parts = docs.withColumns({"whole": whole, "part": F.col("copies") - whole, "key": key})
     fields = ["doc_id", "size", "text_hash", "whole", "part", "key"]
     node = F.pmod("key", F.ceil(F.col("n_docs") / FAN_IN))
@@ -109,6 +109,18 @@ def _rounded(docs: DataFrame, widest: int) -> DataFrame:
     return reduce(DataFrame.unionByName, decided).select("source", "doc_id", "size", "text_hash", copies)
 
 
+def _told_apart(sizes: DataFrame) -> DataFrame:
+    """``sizes`` with ``repeat``, a number of its own for each row that equals others, else 0.
+
+    Equal rows thus spread over the groups of the reduction tree, however many they are.
+    """
+    same = F.xxhash64(*sizes.columns)
+    numbered = saved(sizes.withColumns({"same": same, "row": F.monotonically_increasing_id()}), "sizes")
+    repeated = numbered.groupBy("same").count().where("count > 1")
+    repeat = F.when(F.col("count").isNotNull(), F.col("row")).otherwise(F.lit(0)).alias("repeat")
+    return saved(numbered.join(repeated, "same", "left").select(*sizes.columns, repeat), "sizes-told-apart")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """How often the mix takes each row of ``docs`` (doc_id, text, source).
 
@@ -120,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataFr
     the target has left, so that a single long document cannot put a source off its target.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = saved(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
+    sizes = _told_apart(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("text_hash")))
     targets = saved(source_targets(sizes, weights), "targets")
     widest = targets.agg(F.max("n_docs")).first()[0] or 0
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapsift.plans.session import saved
+
 from .shared import with_row
 
 SPACES = "\x20\t\n\x0b\x0c\r"
@@ -179,7 +181,9 @@ def judge_votes(rows: DataFrame, keep_from: float = 0.5) -> DataFrame:
 
 def keep_good(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that are worth keeping, with their own columns."""
-    return judge_quality(with_row(docs, "text"), keep_from).where("kept").select("row.*")
+    # Measuring texts takes longer than storing them, and the votes are read twice.
+    votes = saved(voted(with_row(docs, "text")).drop("text"), "votes")
+    return judge_votes(votes, keep_from).where("kept").select("row.*")
 
 
 def judge_quality(docs: DataFrame, keep_from: float = 0.5) -> DataFrame:

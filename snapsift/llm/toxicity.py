@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from .shared import unit_hash
 
-#: Labelled documents that a model is fitted on, at most about so many.
-SAMPLE = 12_000
+#: Documents of each label that a model is fitted on, at most about so many.
+SAMPLE = 6_000
 #: Words that the model weighs, at most.
 VOCABULARY = 5000
 #: Score of a sentence without telling words, on the logit scale; thousands of them stay clean together.
@@ -49,15 +49,23 @@ class SentenceModel:
 
     def score(self, text: str | None) -> float:
         """The chance that any sentence is toxic."""
-        return 1.0 - float(np.prod([1.0 - p for _, _, p in self.sentences(text)]))
+        return any_of(self.sentences(text))
+
+
+def any_of(sentences: list[tuple[int, int, float]]) -> float:
+    """Noisy-or: the chance that at least one of the sentences is toxic."""
+    return 1.0 - float(np.prod([1.0 - p for _, _, p in sentences]))
 
 
 def _sigmoid(z: np.ndarray | float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def fit_sentences(texts: list[str], toxic: np.ndarray, rounds: int = 300) -> SentenceModel:
-    """Fit word weights to document labels (0 or 1) by gradient descent through noisy-or."""
+def fit_sentences(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, rounds: int = 300) -> SentenceModel:
+    """Fit word weights to document labels (0 or 1) by gradient descent through noisy-or.
+
+    Each clean document stands for ``clean_weight`` of them.
+    """
     held = {0: Counter(), 1: Counter()}
     for text, label in zip(texts, toxic.tolist()):
         held[label].update(set(_WORD.findall(text.lower())))
@@ -82,7 +90,7 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, rounds: int = 300) -> Sen
         p = _sigmoid(QUIET + np.bincount(sent, w[word]))
         clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(p, 1 - 1e-9)), len(texts)))
         said = NOISE + (1 - 2 * NOISE) * (1 - clean)
-        blame = (1 - 2 * NOISE) * clean * ((1 - toxic) / (1 - said) - toxic / said)
+        blame = (1 - 2 * NOISE) * clean * (clean_weight * (1 - toxic) / (1 - said) - toxic / said)
         # At the start all sentences are quiet and pass on hardly any gradient, so a floor keeps them listening.
         slope = np.bincount(word, (blame[doc_of] * np.maximum(p, 0.01))[sent], len(w)) + 0.01 * w
         step, seen = 0.9 * step + 0.1 * slope, 0.99 * seen + 0.01 * slope**2
@@ -91,35 +99,32 @@ def fit_sentences(texts: list[str], toxic: np.ndarray, rounds: int = 300) -> Sen
 
 
 def train_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> SentenceModel:
-    """Fit on ``labelled`` (doc_id, text, toxic), or on about ``sample`` of its rows, fixed by their ids.
+    """Fit on ``labelled`` (doc_id, text, toxic), or on about ``sample`` rows of each label, fixed by id and text.
 
-    Rows with a null text or label teach nothing.  Without toxic or without clean rows the
-    model finds every text clean.
+    Rare toxic texts are thus all learned from, and each clean one of the sample counts for
+    those left out.  Rows with a null text or label teach nothing, and repeated rows count once.
+    Without toxic or without clean rows the model finds every text clean.
     """
-    rows = labelled.where("text is not null and toxic is not null")
-    share = sample / max(rows.count(), 1)
-    taken = rows.where(unit_hash(F.col("doc_id")) < share).select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text"])
-    toxic = (taken["toxic"] > 0).to_numpy().astype(int)
-    if len(set(toxic)) < 2:
+    rows = labelled.where("text is not null and toxic is not null").select("doc_id", "text", (F.col("toxic") > 0).alias("toxic"))
+    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if len(counts) < 2:
         return SentenceModel({})
-    return fit_sentences(taken["text"].tolist(), toxic)
-
+    share = F.when(F.col("toxic"), sample / counts[True]).otherwise(sample / counts[False])
+    taken = rows.where(unit_hash(F.col("doc_id"), F.col("text")) < share).distinct().toPandas().sort_values(["doc_id", "text"])
+    clean_weight = max(1.0, counts[False] / sample) / max(1.0, counts[True] / sample)
+    return fit_sentences(taken["text"].tolist(), taken["toxic"].to_numpy().astype(int), clean_weight)
 
-def toxicity(text: Column, model: SentenceModel) -> Column:
-    """The chance that a text is toxic; 0 for null and empty ones."""
 
-    @F.pandas_udf("double")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(t) for t in texts], dtype=float)
+def toxicity(text: Column, model: SentenceModel, least: float = 0.5) -> Column:
+    """``score``, the chance that a text is toxic, and ``sentences`` (start, end, score) that make it so.
 
-    return of(text)
-
-
-def offending_sentences(text: Column, model: SentenceModel, least: float = 0.5) -> Column:
-    """Start, end (exclusive) and score of the sentences that make a text toxic."""
+    Those are the sentences that score at least ``least``; ``end`` is exclusive.  Null and empty
+    texts score 0.
+    """
 
-    @F.pandas_udf("array<struct<start: int, end: int, score: double>>")
-    def of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [s for s in model.sentences(t) if s[2] >= least])
+    @F.pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        found = [model.sentences(t) for t in texts]
+        return pd.DataFrame({"score": [any_of(f) for f in found], "sentences": [[s for s in f if s[2] >= least] for f in found]})
 
     return of(text)

@@ -28,6 +28,8 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from snapsift.functions.dates import iso_second_z
+
 #: Columns and the headers that they come from.
 HEADERS = {
     "record_id": "WARC-Record-ID",
@@ -284,7 +286,7 @@ def archive_pages(pages: DataFrame, path: str, least: int = 0) -> None:
         urn(F.col("page_id")).alias("record_id"),
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        iso_second_z(F.current_timestamp()).alias("date"),
         F.when(revisits, urn(F.col("last"))).alias("refers_to"),
         base32("sha1").alias("payload_digest"),
         F.col("size").cast("string").alias("payload_length"),

@@ -153,6 +153,27 @@ def test_unrelated_texts_with_null_or_repeated_ids_all_stay(spark):
     assert {r.doc_id for r in kept if r.text == texts[4]} == {8}
 
 
+def test_rare_toxic_texts_are_learned_from(spark):
+    # One text in two thousand is toxic; the words are made up.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdeilmnorst", k=rng.randrange(2, 9))) for _ in range(400)]
+    sentence = lambda more=(): " ".join(rng.sample([*rng.choices(words, k=8), *more], 8 + len(more))).capitalize() + "."
+    rows = [(i, " ".join([sentence(), sentence(["vile", rng.choice(["scum", "filth"])] if i % 2000 == 0 else []), sentence()]), int(i % 2000 == 0)) for i in range(100_000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(frame.where("doc_id % 4000 < 2000"))
+    found = frame.where("doc_id % 4000 >= 2000").select("toxic", "text", toxicity.toxicity(F.col("text"), model).alias("t")).where("t.score >= 0.7").collect()
+    assert len(found) >= 0.9 * 25 and all(r.toxic for r in found)
+    assert all("vile" in r.text[s.start : s.end].lower() for r in found for s in r.t.sentences)
+
+
+def test_many_rows_without_id_do_not_swell_the_language_sample(spark, monkeypatch):
+    taken = {}
+    monkeypatch.setattr(language, "fit_trees", lambda texts: taken.update(texts))
+    rows = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"), F.lit("en").alias("lang"))
+    language.train_languages(rows.unionByName(rows.where("doc_id is null").limit(1).crossJoin(spark.range(5000)).drop("id")), sample=100)
+    assert 50 < len(taken["en"]) < 200
+
+
 def test_toxic_sentences_are_found():
     rng = random.Random(2)
     plain = [f"w{i}" for i in range(300)]
@@ -295,6 +316,13 @@ def test_mix_meets_its_targets_and_repeats_itself(docs):
     assert mixing.mixed_documents(docs).count() == sum(c for _, c in rows)
 
 
+def test_many_repeated_rows_mix_quickly(spark):
+    rows = spark.range(60_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("six words that are always here").alias("text"), F.lit("a").alias("source"))
+    rows = rows.unionByName(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"), F.lit("b").alias("source")))
+    taken = {r.source: (r.taken, r.target) for r in mixing.mix_sources(rows).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(abs(got - want) <= 6 for got, want in taken.values()) and len(taken) == 2
+
+
 def test_digests_follow_shared_passages(docs, texts):
     order = sorted(texts, reverse=True)
     rows = {r.doc_id: r for r in digest_report.digest_report(docs).collect()}
