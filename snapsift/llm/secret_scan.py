@@ -4,8 +4,8 @@ Three patterns find assigned passwords and tokens, cloud access keys and long he
 Every other run of mixed letters, digits or cases is a candidate.  A small convolutional
 network reads its characters with the text around it and says how likely it is a secret.
 
-By default it learns from secrets that the patterns find in any of the documents, put where
-other candidates stand, so that it can't lean on the words that the patterns need.  What the
+By default it learns from invented secrets and harmless runs, and from secrets that the
+patterns find in any of the documents, put where other candidates stand, so that it can't lean on the words that the patterns need.  What the
 patterns miss may be a secret or not: candidates that look like known secrets to a
 network that hasn't seen them are left out when the final one is trained.  Scores are calibrated on findings that
 the network has not seen, and the threshold is the highest that still finds a given share of
@@ -15,6 +15,7 @@ their secrets.
 from __future__ import annotations
 
 import logging
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,6 +50,8 @@ BEFORE, AFTER = 24, 8
 FINDINGS = 3000
 #: Disguised copies of known secrets that are added where there are fewer secrets.
 DISGUISED = 1000
+#: Invented secrets, and as many harmless runs, that a network learns from beside those of the documents.
+MADE_UP = 500
 RECALL = 0.95
 FEWEST = 20
 FILTERS, WIDTH, CODES = 16, 5, 8
@@ -236,6 +239,35 @@ def train_network(findings: pd.DataFrame, recall: float = RECALL) -> SecretNetwo
     return network
 
 
+def made_up_findings(each: int = MADE_UP, seed: int = 0) -> pd.DataFrame:
+    """Invented secrets and harmless runs, ``each`` of both, in invented surroundings.
+
+    Secrets are random characters of the alphabets that keys and passwords use.  Harmless runs
+    are compound names, file names, dates, versions, addresses and numbers with units.
+    """
+    rng = random.Random(seed)
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [small + small.upper() + digits, small + small.upper() + digits + "+/", small + small.upper() + digits + "_-", digits + small, digits + "abcdef"]
+    word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") + rng.choice(["", "", "n", "r", "s"]) for _ in range(rng.randrange(1, 4)))
+    number = lambda most: str(rng.randrange(most))
+    harmless = [
+        lambda: "".join(word().capitalize() for _ in range(3)), lambda: word() + word().capitalize() + word().capitalize(),
+        lambda: f"{word()}_{number(3000)}.{rng.choice(['pdf', 'png', 'txt', 'csv'])}", lambda: f"{word()}-{number(10**4)}-{word()}",
+        lambda: f"20{rng.randrange(10, 40)}-{rng.randrange(10, 13)}-{rng.randrange(10, 29)}T{rng.randrange(10, 24)}", lambda: f"v{number(9)}.{number(20)}.{number(99)}-{word()}",
+        lambda: f"www.{word()}{number(99)}.example.com", lambda: f"{word()}.{number(99)}", lambda: f"{number(10**7)}{rng.choice(['km', 'EUR', 'kWh'])}",
+        lambda: f"{word().upper()}-{number(10**6)}", lambda: f"/{word()}/{word()}/{number(10**5)}", lambda: f"mail{number(99)}.{word()}.{rng.choice(['com', 'org'])}",
+    ]
+
+    def finding(secret: bool) -> str:
+        while True:
+            run = "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(10, 41))) if secret else rng.choice(harmless)()
+            if candidates(run) == [(0, len(run))] and not pattern_spans(run):
+                text = " ".join(word() for _ in range(8)) + (f" {word()}.{number(99)}@" if run.startswith("mail") else " ")
+                return in_context(f"{text}{run} {word()} {word()}", len(text), len(text) + len(run))
+
+    return pd.DataFrame({"text": [finding(i < each) for i in range(2 * each)], "secret": np.repeat([1.0, 0.0], each)})
+
+
 def labelled_findings(docs: DataFrame, most: int = FINDINGS) -> pd.DataFrame:
     """Known secrets (``secret`` 1) and candidates that the patterns miss (null) of all documents, at most ``most`` of each.
 
@@ -296,9 +328,12 @@ def secret_spans(text: Column, network: SecretNetwork) -> Column:
 def find_secrets(docs: DataFrame, findings: pd.DataFrame | None = None) -> DataFrame:
     """``docs`` with ``secrets``, the spans of each text; null and empty texts have none.
 
-    ``findings`` are labelled ones to train on.  A column named ``secrets`` is replaced.
+    ``findings`` are labelled ones to train on; by default those of the documents and invented
+    ones, so that small tables have a network too.  A column named ``secrets`` is replaced.
     """
-    network = train_network(labelled_findings(docs) if findings is None else findings)
+    if findings is None:
+        findings = pd.concat([labelled_findings(docs), made_up_findings()], ignore_index=True)
+    network = train_network(findings)
     return docs.withColumn("secrets", secret_spans(F.col("text"), network))
 
 

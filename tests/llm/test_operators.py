@@ -261,10 +261,18 @@ def test_rare_secrets_are_all_learned_from(rare_secrets):
 
 def test_too_few_secrets_are_reported(spark, caplog):
     few = spark.createDataFrame([(1, "token = k7abcdEFGH23"), (2, "see report-2024-final.of.may")], "doc_id int, text string")
-    assert [len(r.secrets) for r in secret_scan.find_secrets(few).orderBy("doc_id").collect()] == [1, 0]
+    findings = secret_scan.labelled_findings(few)
+    assert [len(r.secrets) for r in secret_scan.find_secrets(few, findings).orderBy("doc_id").collect()] == [1, 0]
     assert "1 known secrets" in caplog.text
 
 
+def test_small_tables_have_a_network_too(spark):
+    rng = random.Random(12)
+    rows = [(i, f"please use {_made_up_key(rng)} from now on" if i % 2 else f"see the {rng.choice(['report', 'summary'])}-{rng.randrange(3000)}.pdf or ask ana.{i}@mail{i}.example.com") for i in range(40)]
+    found = {r.doc_id: len(r.secrets) for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert sum(found[i] for i in range(1, 40, 2)) >= 18 and sum(found[i] for i in range(0, 40, 2)) <= 1
+
+
 def test_network_finds_what_the_patterns_miss(rare_secrets):
     found = {r.doc_id: [s.kind for s in r.secrets] for r in secret_scan.find_secrets(rare_secrets).collect()}
     assert sum("model" in found[i] for i in range(1, 4000, 100)) >= 36
