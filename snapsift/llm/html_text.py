@@ -12,6 +12,7 @@ template: sites do publish the same passage twice.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,8 +26,8 @@ from snapsift.plans.session import saved
 
 #: A box belongs to the template of a host if so many different pages have it ...
 MANY_PAGES = 3
-#: ... and they are at least this share of the host's different pages.
-SHARE = 0.1
+#: ... and they are at least this share of the host's different pages, or this many.
+SHARE, ENOUGH = 0.1, 1000
 #: Template hashes that are sent to every executor at most (8 bytes each); more are joined by page.
 BROADCAST = 2_000_000
 
@@ -40,12 +41,17 @@ BOXES = frozenset("address aside center details dialog div dl fieldset figure fo
 BOILERPLATE = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script search select style svg template textarea title".split()
 )
-#: Words in an element's class, id or role that say the same.
+#: Words that say the same in an element's class, id or role.
 NAMED = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disqus footer masthead menu nav navbar navigation newsletter notice popup promo promoted related replies search share "
     "sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that may stand beside them: a "site-footer" is a footer, a page with "no-sidebar" isn't a sidebar.
+BESIDE = frozenset(
+    "area articles bar block bottom box button buttons container content count counter form global icon icons item items left link links list "
+    "main menu module page panel post posts right section site slot text title top unit wrap wrapper x".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: What an element ends when it begins without their end tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -54,14 +60,24 @@ CONTENT = ("article", "main")
 _NAME = re.compile(r"[a-z]+")
 
 
+def _named(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names a menu, an advert, comments or the like, with all of its words."""
+    for name, value in attrs:
+        for token in (value or "").lower().split() if name in ("class", "id", "role") else ():
+            words = set(_NAME.findall(token))
+            if not words.isdisjoint(NAMED) and words <= NAMED | BESIDE:
+                return True
+    return False
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "content", "parts", "hash")
+    __slots__ = ("tag", "parent", "dropped", "named", "content", "parts", "hash")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.parts, self.hash = tag, parent, [tag], 0
+    def __init__(self, tag: str, parent: _Element | None, named: bool) -> None:
+        self.tag, self.parent, self.named, self.parts, self.hash = tag, parent, named, [tag], 0
         self.content = tag in CONTENT or bool(parent and parent.content)
         # A header inside an article holds its headline.
-        self.dropped = dropped or bool(parent and parent.dropped) or (tag == "header" and not self.content)
+        self.dropped = tag in BOILERPLATE or (tag == "header" and not self.content)
 
 
 class Page(HTMLParser):
@@ -73,37 +89,53 @@ class Page(HTMLParser):
         self.elements: list[_Element] = []
         self.blocks: list[tuple[_Element, str]] = []
         self.text: list[str] = []
+        #: Open tags from a dropped element on that stands inside a line of text.
+        self.muted: list[str] = []
         self.feed(html or "")
         self.close()
         while self.top is not self.root:
             self._leave()
         self._end_block()
+        #: Elements around an article, which no name or count can make template.
+        self.around = set()
+        for element in self.elements:
+            if element.tag in CONTENT:
+                while element.parent and id(element.parent) not in self.around:
+                    element = element.parent
+                    self.around.add(id(element))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.muted and tag in BLOCKS and (tag == "body" or self.muted[0] == "head"):
+            self.muted = []
         if tag in VOID:
             self.text.append(" ")
-            return
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in _NAME.findall(v.lower())}
-        dropped = tag in BOILERPLATE or (not names.isdisjoint(NAMED) and tag not in ("html", "body", *CONTENT))
-        if not dropped and tag not in BLOCKS:
-            return
-        if tag in BLOCKS:
+        elif self.muted:
+            self.muted.append(tag)
+        elif tag in BLOCKS:
             while self.top.tag == "p" or self.top.tag in ENDS.get(tag, ()):
                 self._leave()
-        self._end_block()
-        self.top = _Element(tag, self.top, dropped)
+            self._end_block()
+            self.top = _Element(tag, self.top, tag not in ("html", "body", *CONTENT) and _named(attrs))
+        elif tag in BOILERPLATE or _named(attrs):
+            self.muted = [tag]
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self.muted:
+            while self.muted.pop() != tag:
+                pass
+            return
         element = self.top
         while element is not self.root and element.tag != tag:
             element = element.parent
         if element is not self.root:
+            self.muted = []  # never closed
             while self.top is not element:
                 self._leave()
             self._leave()
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.muted:
+            self.text.append(data)
 
     def _end_block(self) -> None:
         block = " ".join("".join(self.text).split())
@@ -122,26 +154,20 @@ class Page(HTMLParser):
 
     def template_hashes(self) -> list[int]:
         """Hashes of the boxes that may belong to a template: all but those around an article."""
-        around = set()
-        for element in self.elements:
-            if element.tag in CONTENT:
-                while element.parent:
-                    element = element.parent
-                    around.add(id(element))
-        return sorted({e.hash for e in self.elements if e.tag in BOXES and id(e) not in around})
+        return sorted({e.hash for e in self.elements if e.tag in BOXES and id(e) not in self.around})
 
     def main_text(self, template: set[int]) -> str:
         """The blocks in page order without dropped elements and those of the template.
 
         If that leaves nothing, the page repeats a whole article, which is its text all the same.
         """
-        kept = [(e, text) for e, text in self.blocks if not e.dropped]
-        own = [text for e, text in kept if not self._within(e, template)]
+        kept = [(e, text) for e, text in self.blocks if not self._within(e, lambda x: x.dropped or (x.named and id(x) not in self.around))]
+        own = [text for e, text in kept if not self._within(e, lambda x: x.hash in template)]
         return "\n\n".join(own or [text for e, text in kept if e.content])
 
-    def _within(self, element: _Element | None, template: set[int]) -> bool:
+    def _within(self, element: _Element | None, such: Callable[[_Element], bool]) -> bool:
         while element:
-            if element.hash in template:
+            if such(element):
                 return True
             element = element.parent
         return False
@@ -161,7 +187,7 @@ def subtree_hashes(html: Column) -> Column:
 
 
 def templates(pages: DataFrame, many: int = MANY_PAGES, share: float = SHARE) -> DataFrame:
-    """``host`` and ``hash`` of boxes that at least ``many`` different pages of a host have, and ``share`` of them all.
+    """``host`` and ``hash`` of boxes that at least ``many`` different pages of a host have, and ``share`` of them all or ENOUGH.
 
     Copies of a page count once, so a page that is served under many addresses isn't a template.
     """
@@ -169,7 +195,7 @@ def templates(pages: DataFrame, many: int = MANY_PAGES, share: float = SHARE) ->
     found = pages.select(site, page, F.explode(subtree_hashes(F.col("html"))).alias("hash")).distinct()
     found = found.groupBy("host", "hash").count().where(F.col("count") >= many)
     # Only on hosts with many pages does the share ask for more than the count.
-    large = pages.select(site, page).distinct().groupBy("host").agg((F.count("*") * share).alias("least")).where(F.col("least") > many)
+    large = pages.select(site, page).distinct().groupBy("host").agg(F.least(F.count("*") * share, F.lit(ENOUGH)).alias("least")).where(F.col("least") > many)
     return found.join(large, "host", "left").where(F.col("least").isNull() | (F.col("count") >= F.col("least"))).select("host", "hash")
 
 

@@ -54,6 +54,22 @@ def test_templates_inside_and_outside_articles(spark):
     assert got[9] == "Story 9\n\nThe end"
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="no-sidebar"><div class="has-footer wide"><p>Story</p></div></div>', "Story"),
+    ('<div class="sidebar"><article><p>Story</p></article></div>', "Story"),
+    ('<article><section class="search-results-study"><p>We searched</p></section><div class="related-work"><p>Others did</p></div></article>', "We searched\n\nOthers did"),
+    ('<p>One <script>x = "</p>"</script>line <a class="share-button" href="#">Share</a> of\n <svg><title>icon</title></svg>text</p>', "One line of text"),
+    ('<p>Story</p><span class="comment-count"><span>3</span> comments</span><div id="site-footer">Us</div>', "Story"),
+    ('<p>Story <button>never closed</p><p>More</p>', "Story\n\nMore"),
+    ("<head><title>t</title><body><p>No end of head", "No end of head"),
+    ('<p>a &lt;b&gt; &amp;amp; c&nbsp;d</p><!-- note --><ul><li>x<li>y</ul>', "a <b> &amp; c d\n\nx\n\ny"),
+    ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
+    ("<p>" + "long " * 200_000, ("long " * 200_000).strip()),
+])
+def test_text_of_single_pages(html, text):
+    assert html_text.Page(html).main_text(set()) == text
+
+
 def test_packing_is_gapless_and_whole(spark, docs, texts):
     from os import environ
     from tokenizers import Tokenizer
