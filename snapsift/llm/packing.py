@@ -28,7 +28,7 @@ SEQUENCE = 4096
 #: Bytes of pieces of one length that one task ranks, and what a piece takes beside its token ids.
 SHARD_BYTES, PIECE_BYTES = 64 << 20, 640
 #: Distinct words whose tokens a worker remembers, and as many older ones.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 #: Signs that often close a word.
 SIGNS = ".,;:!?"
 
@@ -65,13 +65,14 @@ class _Tokenizer:
         """The ids of each text and its end token, four bytes each."""
         split = [_cased_down(text or "").replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
-        # Closing signs after a letter or digit are tokens of their own, so the words can be shared without them.
-        closed = {word: stem for word in words - self.known.keys() if (stem := word.rstrip(SIGNS)) != word and stem[-1:].lower()[-1:].isalnum()}
-        self._learn((words - closed.keys()).union(closed.values(), (word[len(stem) :] for word, stem in closed.items())))
+        # Closing signs after a letter or digit are tokens of their own, so words are remembered without them.
+        stems = {word: stem for word in words if (stem := word.rstrip(SIGNS)) != word and stem[-1:].lower()[-1:].isalnum()}
+        whole = words - stems.keys()
+        self._learn(whole.union(stems.values(), (word[len(stem) :] for word, stem in stems.items())))
         known = self.known
-        known.update((word, known[stem] + known[word[len(stem) :]]) for word, stem in closed.items())
+        ids = {word: known[word] for word in whole} | {word: known[stem] + known[word[len(stem) :]] for word, stem in stems.items()}
         for text in split:
-            yield b"".join(map(known.__getitem__, text)) + END.to_bytes(4, "little")
+            yield b"".join(map(ids.__getitem__, text)) + END.to_bytes(4, "little")
 
 
 def _cased_down(text: str) -> str:
