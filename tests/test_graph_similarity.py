@@ -8,7 +8,7 @@ from snapsift.functions.text import title_words
 import pytest
 from snapsift.operators import graph
 from snapsift.operators.graph import coauthor_components, connected_components
-from snapsift.operators.similarity import near_duplicate_titles
+from snapsift.operators.similarity import candidate_pairs, near_duplicate_titles, similar_sets
 from snapsift.operators.works import current_works
 
 
@@ -82,6 +82,23 @@ def test_near_duplicates_with_a_hot_title(spark):
     assert len(want) > 35 * 34 // 2
 
 
+@pytest.mark.parametrize("threshold, longest, most", [(0.8, 14, 200), (0.8, 60, 8000), (0.5, 9, 400)])
+def test_only_sets_that_are_about_similar_meet(spark, threshold, longest, most):
+    """Made-up sets of words from a small vocabulary, where any two may share a rare word."""
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(300)]
+    sets = [set(rng.sample(vocabulary, rng.randint(1, longest))) for _ in range(500)]
+    for words in rng.sample(sets, 200):  # some with a few words more, less or changed
+        kept = sorted(words)[rng.randint(0, len(words) // 5) :]
+        sets.append({*kept, *rng.sample(vocabulary, rng.randint(0, 1 + len(words) // 8))})
+    sets = [sorted(words) for words in {frozenset(words) for words in sets}]
+    df = spark.createDataFrame(list(enumerate(sets)), "set long, words array<string>")
+    likeness = lambda a, b: len({*a} & {*b}) / len({*a, *b})
+    want = {(i, j): x for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2) if (x := likeness(a, b)) >= threshold}
+    assert {(r.set_a, r.set_b): r.similarity for r in similar_sets(df, threshold).collect()} == pytest.approx(want)
+    assert len(want) > 20 and candidate_pairs(df, threshold).count() < most
+
+
 def test_coauthor_components_with_a_hot_author(spark):
     # Made-up works: author A000 is on most works; a few small groups and
     # solo authors stay apart; one work has a repeated author and one has none.
