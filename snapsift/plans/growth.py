@@ -9,6 +9,7 @@ folders without one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -59,12 +60,15 @@ def profile_folders(lines: DataFrame, profiles: str) -> list[str]:
     people = found.select("folder_date", F.explode("authors").alias("author"))
 
     def sketches(ids: DataFrame, name: str) -> DataFrame:
+        # In order of days, a task meets few of them; else every task would make a sketch for each day.
+        ids = ids.where(F.col(name).isNotNull()).repartitionByRange("folder_date", name)
         # A row without an id for each day gives days without any an empty sketch.
         return ids.unionByName(days.select("folder_date"), allowMissingColumns=True).groupBy("folder_date").agg(F.hll_sketch_agg(name, REGISTERS).alias(f"{name}s"))
 
-    profile = days.join(_lengths(found), "folder_date", "left")
-    profile = profile.join(sketches(found.select("folder_date", "id"), "id"), "folder_date").join(sketches(people, "author"), "folder_date")
-    profile.coalesce(1).write.mode("append").parquet(profiles)
+    # What is known of a day comes in several rows, which are put together when they are read.
+    parts = _lengths(found), sketches(found.select("folder_date", "id"), "id"), sketches(people, "author")
+    profile = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, days.where("folder_date is not null"))
+    profile.write.mode("append").parquet(profiles)
     return new
 
 
@@ -73,10 +77,10 @@ def _percentiles(profiles: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     lengths, lines = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in profiles:
         rows = []
-        for day, cells in zip(batch["folder_date"], batch["lengths"]):
-            if cells is not None:
-                lengths, at = np.unique(np.concatenate([lengths, [c["n_bytes"] for c in cells]]).astype(np.int64), return_inverse=True)
-                lines = np.bincount(at, np.concatenate([lines, [c["n"] for c in cells]])).astype(np.int64)
+        for day, own_lengths, own_lines in zip(batch["folder_date"], batch["n_bytes"], batch["n"]):
+            if len(own_lengths):
+                lengths, at = np.unique(np.concatenate([lengths, own_lengths]).astype(np.int64), return_inverse=True)
+                lines = np.bincount(at, np.concatenate([lines, own_lines])).astype(np.int64)
             ranks = np.cumsum(lines)
             value = lambda percent: int(lengths[np.searchsorted(ranks, -(-percent * int(ranks[-1]) // 100))]) if len(ranks) else None
             rows.append((day, value(50), value(99)))
@@ -90,7 +94,7 @@ def growth_profile(spark: SparkSession, profiles: str) -> DataFrame:
     ids, and ``p50_bytes`` and ``p99_bytes`` of the lines' lengths.  All that is gathered here is
     one profile of bounded size for each day.
     """
-    # Folders of one day that arrived apart are one row.
+    # Each day is one row, also if its folders arrived apart.
     known = spark.read.parquet(profiles).groupBy("folder_date").agg(
         F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"), F.flatten(F.collect_list("lengths")).alias("lengths"),
         F.hll_union_agg("ids").alias("ids"), F.hll_union_agg("authors").alias("authors"),
@@ -98,5 +102,5 @@ def growth_profile(spark: SparkSession, profiles: str) -> DataFrame:
     until = Window.orderBy("folder_date")
     distinct = lambda name: F.hll_sketch_estimate(F.hll_union_agg(name).over(until))
     counts = known.select("folder_date", F.sum("n_lines").over(until).alias("n_lines"), distinct("ids").alias("n_works"), distinct("authors").alias("n_authors"))
-    lengths = known.select("folder_date", "lengths").repartition(1).sortWithinPartitions("folder_date")
+    lengths = known.select("folder_date", "lengths.n_bytes", "lengths.n").repartition(1).sortWithinPartitions("folder_date")
     return counts.join(lengths.mapInPandas(_percentiles, "folder_date date, p50_bytes long, p99_bytes long"), "folder_date")

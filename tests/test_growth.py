@@ -45,3 +45,19 @@ def test_folders_without_valid_lines(spark, tmp):
     profile_folders(spark.createDataFrame(rows, "folder string, line string"), f"{tmp}/p")
     got = [tuple(r)[1:] for r in sorted(growth_profile(spark, f"{tmp}/p").collect())]
     assert got == [(0, 0, 0, None, None), (1, 1, 0, 12, 12), (1, 1, 0, 12, 12)]
+
+
+def test_many_days_are_not_put_together_by_one_task(spark, tmp):
+    """Made-up lines, three for each of 400 days."""
+    line = F.format_string('{"id": "W%d", "authorships": [{"author": {"id": "A%d"}}]}', "id", F.col("id") % 7)
+    folder = F.concat(F.lit("updated_date="), F.date_add(F.lit("2020-01-01"), (F.col("id") % 400).cast("int")))
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark joins small partitions
+    spark.conf.set(joined, "false")
+    try:
+        profile_folders(spark.range(1200).select(folder.alias("folder"), line.alias("line")), f"{tmp}/p")
+    finally:
+        spark.conf.unset(joined)
+    assert len(spark.read.parquet(f"{tmp}/p").inputFiles()) > 1
+    got = sorted(growth_profile(spark, f"{tmp}/p").collect())
+    assert [r.n_lines for r in got] == list(range(3, 1201, 3)) and got[-1].n_authors == 7
+    assert abs(got[-1].n_works - 1200) <= 60
