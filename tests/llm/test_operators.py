@@ -316,6 +316,12 @@ def test_secrets_are_masked(spark):
     assert [tuple(r) for r in secret_scan.mask_secrets(rows).collect()] == [(1, "a [secret] b", 12)]
 
 
+def test_masking_takes_one_python_worker_for_each_task(spark):
+    rows = spark.createDataFrame([(1, "a token=abcdef1 b")], "doc_id int, text string")
+    plan = secret_scan.mask_secrets(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_targets_by_waterfilling(spark):
     sizes = {"a": 10, "b": 1, "c": 500, "d": 40, None: 7}
     rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
