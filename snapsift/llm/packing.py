@@ -12,6 +12,8 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
+from typing import TYPE_CHECKING
 from unicodedata import is_normalized
 
 import numpy as np
@@ -21,14 +23,19 @@ from pyspark.sql import functions as F
 
 from snapsift.plans.session import saved
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 VOCABULARY = "word_bpe_49k.json"
 #: Token that ends each document.
 END = 1
 SEQUENCE = 4096
 #: Bytes of pieces of one length that one task ranks, and what a piece takes beside its token ids.
 SHARD_BYTES, PIECE_BYTES = 64 << 20, 640
-#: Distinct words whose tokens a worker remembers, and as many older ones.
+#: Distinct words whose tokens a task remembers, and as many older ones.
 WORDS_KEPT = 250_000
+#: New words whose tokens are looked up in one call, and characters of text that are split into words together.
+WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 2_000_000
 #: Signs that often close a word.
 SIGNS = ".,;:!?"
 
@@ -38,14 +45,12 @@ PIECE = "piece: int, start: long, length: long, ids_crc32: long"
 class _Tokenizer:
     """Token ids of texts as little-endian bytes, put together from those of their words.
 
-    The vocabulary drops white space, never joins tokens across it and ignores case.  The
-    words of a batch that are new get their tokens in one call.
+    The vocabulary drops white space, never joins tokens across it and ignores case.  New
+    words get their tokens many in one call.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_file(path).encode
+        self.encode = _vocabulary(path).encode
         self.known, self.before = {"": b""}, {}
 
     def _learn(self, words: set[str]) -> None:
@@ -55,15 +60,25 @@ class _Tokenizer:
             self.before, self.known, new = self.known, {"": b""}, words - {""}
         again = new & self.before.keys()
         self.known.update((word, self.before[word]) for word in again)
-        new = list(new - again)
-        found = self.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(new)), "right")
-        self.known.update((word, ids[a:b]) for word, a, b in zip(new, [0, *ends.tolist()], ends.tolist()))
+        for some in batched(new - again, WORDS_AT_ONCE):
+            found = self.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some)), "right")
+            self.known.update((word, ids[a:b]) for word, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text and its end token, four bytes each."""
-        split = [_cased_down(text or "").replace("\n", " ").split(" ") for text in texts]
+        some, chars = [], 0
+        for text in texts:
+            some.append(text or "")
+            chars += len(some[-1])
+            if chars >= CHARS_AT_ONCE:
+                yield from self._ids(some)
+                some, chars = [], 0
+        yield from self._ids(some)
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        split = [_cased_down(text).replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
         # Closing signs after a letter or digit are tokens of their own, so words are remembered without them.
         stems = {word: stem for word in words if (stem := word.rstrip(SIGNS)) != word and stem[-1:].lower()[-1:].isalnum()}
@@ -86,8 +101,10 @@ def _cased_down(text: str) -> str:
 
 
 @lru_cache(1)
-def _tokenizer(path: str) -> _Tokenizer:
-    return _Tokenizer(path)
+def _vocabulary(path: str) -> Tokenizer:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUENCE, with_ids: bool = False) -> Column:
@@ -95,8 +112,9 @@ def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUE
     folder = tokenizer_dir
 
     @F.pandas_udf(f"array<struct<{PIECE}{', ids: array<int>' * with_ids}>>")
-    def cut(texts: pd.Series) -> pd.Series:
-        tokenizer = _tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # Python workers outlive their tasks, so the words that one remembers must go with the task.
+        tokenizer = _Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
 
         def of(ids: bytes) -> list[tuple]:
             step = 4 * sequence
@@ -104,7 +122,8 @@ def pieces(text: Column, tokenizer_dir: str | None = None, sequence: int = SEQUE
             own = lambda part: (np.frombuffer(part, "<i4"),) * with_ids
             return [(k, k * sequence, len(part) // 4, zlib.crc32(part), *own(part)) for k, part in enumerate(parts)]
 
-        return pd.Series(map(of, tokenizer(texts)), dtype=object)
+        for texts in batches:
+            yield pd.Series(map(of, tokenizer(texts)), dtype=object)
 
     return cut(text)
 

@@ -152,7 +152,8 @@ def _components(rows: DataFrame, distance: int) -> DataFrame:
     ``component`` tells groups apart; ``component_id`` can't where ids are null or repeated.
     """
     firsts = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    edges = similar_fingerprints(firsts, distance)
+    # Stored, so that no task runs a second Python worker to join the edges; both would stay on for later jobs.
+    edges = saved(similar_fingerprints(firsts, distance), "similar-fingerprints")
     groups = connected_components(firsts.select(F.col("fingerprint").alias("id")), edges)
     named = firsts.join(groups, F.col("fingerprint") == F.col("id")).select("fingerprint", "first", "component")
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -11,11 +11,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from snapsift.llm import digest_report, digests, html_text, jobs, language, mixing, packing, quality, secret_scan, simhash, toxicity, warc
+from snapsift.operators import graph
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -104,6 +106,41 @@ def test_tokens_of_words_are_those_of_whole_texts(monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist()[:-1] for ids in tokenizer(texts)] == [encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_tokens_do_not_depend_on_how_many_texts_are_split_together(monkeypatch, texts):
+    from os import environ
+
+    path = f"{environ['TOKENIZER_DIR']}/{packing.VOCABULARY}"
+    some = [None, *list(texts.values())[:50], ""]
+    together = list(packing._Tokenizer(path)(some))
+    monkeypatch.setattr(packing, "WORDS_AT_ONCE", 7)
+    monkeypatch.setattr(packing, "CHARS_AT_ONCE", 5_000)
+    assert list(packing._Tokenizer(path)(some)) == together
+
+
+def test_workers_forget_words_after_packing(spark, docs):
+    docs.select(packing.pieces(F.col("text"))).write.format("noop").mode("overwrite").save()
+
+    @F.pandas_udf("long")
+    def kept(ids: pd.Series) -> pd.Series:
+        import gc
+
+        return ids * 0 + sum(type(x).__name__ == "_Tokenizer" for x in gc.get_objects())
+
+    assert spark.range(0, 64, 1, 16).select(F.max(kept("id"))).first()[0] == 0
+
+
+def test_edges_of_near_duplicates_take_one_python_worker(monkeypatch, docs):
+    plans = []
+
+    def joined(nodes, edges):
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return graph.connected_components(nodes, edges)
+
+    monkeypatch.setattr(simhash, "connected_components", joined)
+    simhash.near_duplicates(docs)
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_languages_held_out(spark, data_dir, docs):
     found = jobs.document_languages(spark, f"{data_dir}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
     assert found.where("lang = lang_pred").count() >= 0.97 * found.count()
