@@ -9,15 +9,21 @@ slots.  Every piece finds its slot by its rank within its length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import batched
+from operator import add
+from string import punctuation
 from typing import TYPE_CHECKING
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +38,14 @@ END = 1
 SEQUENCE = 4096
 #: Bytes of pieces of one length that one task ranks, and what a piece takes beside its token ids.
 SHARD_BYTES, PIECE_BYTES = 64 << 20, 640
-#: Distinct words whose tokens a task remembers, and as many older ones.
-WORDS_KEPT = 250_000
+#: Distinct words whose tokens a task remembers.
+WORDS_KEPT = 500_000
 #: New words whose tokens are looked up in one call, and characters of text that are split into words together.
-WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 2_000_000
-#: Signs that often close a word.
-SIGNS = ".,;:!?"
+WORDS_AT_ONCE, CHARS_AT_ONCE = 10_000, 8_000_000
+#: Signs that may close a word; ">" also closes the names of special tokens, which must stay whole.
+SIGNS = punctuation.replace(">", "")
+#: Words of these letters, if small, are single units that the vocabulary neither changes nor splits.
+LETTERS = re.compile("[a-zß-öø-ɏά-ώа-џ]+")
 
 PIECE = "piece: int, start: long, length: long, ids_crc32: long"
 
@@ -46,25 +54,33 @@ class _Tokenizer:
     """Token ids of texts as little-endian bytes, put together from those of their words.
 
     The vocabulary drops white space, never joins tokens across it and ignores case.  New
-    words get their tokens many in one call.
+    words of small letters go straight to its merge rules, all others through every step of
+    it, many in one call.
     """
 
     def __init__(self, path: str) -> None:
-        self.encode = _vocabulary(path).encode
-        self.known, self.before = {"": b""}, {}
-
-    def _learn(self, words: set[str]) -> None:
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > WORDS_KEPT:
-            # Words that are still in use are taken over from the older half of the memory.
-            self.before, self.known, new = self.known, {"": b""}, words - {""}
-        again = new & self.before.keys()
-        self.known.update((word, self.before[word]) for word in again)
-        for some in batched(new - again, WORDS_AT_ONCE):
+        vocabulary = _vocabulary(path)
+        self.encode, self.merge = vocabulary.encode, vocabulary.model.tokenize
+        self.byte_letters = _byte_letters()
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _merged(self, word: str) -> bytes:
+        units = word if word.isascii() else word.encode().decode("latin-1").translate(self.byte_letters)
+        return array("I", [token.id for token in self.merge(units)]).tobytes()
+
+    def _of_words(self, words: list[str]) -> Iterator[bytes]:
+        # Closing signs after a letter or digit are tokens of their own, so words are looked up without them.
+        stems = [word if (stem := word.rstrip(SIGNS)) == word or not stem[-1:].lower()[-1:].isalnum() else stem for word in words]
+        closing = [word[len(stem) :] for word, stem in zip(words, stems)]
+        parts = {*stems, *closing} - {""}
+        plain = {part for part in parts if LETTERS.fullmatch(part) and part.islower()}
+        known = {"": b""} | dict(zip(plain, map(self._merged, plain)))
+        for some in batched(parts - plain, WORDS_AT_ONCE):
             found = self.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             ends = 4 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some)), "right")
-            self.known.update((word, ids[a:b]) for word, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+            known.update((part, ids[a:b]) for part, a, b in zip(some, [0, *ends.tolist()], ends.tolist()))
+        return map(add, map(known.__getitem__, stems), map(known.__getitem__, closing))
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text and its end token, four bytes each."""
@@ -78,16 +94,20 @@ class _Tokenizer:
         yield from self._ids(some)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        split = [_cased_down(text).replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        # Closing signs after a letter or digit are tokens of their own, so words are remembered without them.
-        stems = {word: stem for word in words if (stem := word.rstrip(SIGNS)) != word and stem[-1:].lower()[-1:].isalnum()}
-        whole = words - stems.keys()
-        self._learn(whole.union(stems.values(), (word[len(stem) :] for word, stem in stems.items())))
-        known = self.known
-        ids = {word: known[word] for word in whole} | {word: known[stem] + known[word[len(stem) :]] for word, stem in stems.items()}
-        for text in split:
-            yield b"".join(map(ids.__getitem__, text)) + END.to_bytes(4, "little")
+        split = pc.split_pattern(pa.array([_cased_down(text).replace("\n", " ") for text in texts], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        at = pc.index_in(words, self.words)
+        new = words.filter(at.is_null())
+        ids = pa.concat_arrays([self.ids, pa.array(self._of_words(new.to_numpy(zero_copy_only=False).tolist()), self.ids.type, size=len(new))])
+        at = pc.replace_with_mask(at, at.is_null(), pa.array(np.arange(len(self.ids), len(ids)), at.type))
+        of_words = ids.take(at)
+        # A full memory starts again with the words at hand.
+        full = len(ids) > WORDS_KEPT
+        self.words, self.ids = (words, of_words) if full else (pa.concat_arrays([self.words, new]), ids)
+        of_texts = pa.ListArray.from_arrays(split.offsets, of_words.take(coded.indices))
+        for text in pc.binary_join(of_texts, pa.scalar(b"", ids.type)):
+            yield text.as_py() + END.to_bytes(4, "little")
 
 
 def _cased_down(text: str) -> str:
@@ -100,6 +120,15 @@ def _cased_down(text: str) -> str:
     return small if "\u03a3" not in text and is_normalized("NFC", small) else text
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes in the vocabulary, but for bytes that stand for themselves."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    letters = sorted(ByteLevel.alphabet())
+    others = (byte for byte in range(256) if chr(byte) not in letters)
+    return dict(zip(others, (letter for letter in letters if ord(letter) > 255)))
+
+
 @lru_cache(1)
 def _vocabulary(path: str) -> Tokenizer:
     from tokenizers import Tokenizer

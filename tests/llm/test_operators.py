@@ -106,6 +106,28 @@ def test_tokens_of_words_are_those_of_whole_texts(monkeypatch):
         assert [np.frombuffer(ids, "<u4").tolist()[:-1] for ids in tokenizer(texts)] == [encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_plain_words_need_only_the_merge_rules():
+    from os import environ
+
+    tokenizer = packing._Tokenizer(f"{environ['TOKENIZER_DIR']}/{packing.VOCABULARY}")
+    text = "Plain words été Straße λόγος слово unbelievablenesses"
+    whole = tokenizer.encode(text, add_special_tokens=False).ids
+    tokenizer.encode = None
+    assert np.frombuffer(next(tokenizer([text])), "<u4").tolist()[:-1] == whole
+
+
+def test_letters_signs_and_special_tokens_have_the_tokens_of_whole_texts():
+    from os import environ
+
+    tokenizer = packing._Tokenizer(f"{environ['TOKENIZER_DIR']}/{packing.VOCABULARY}")
+    letters = [c for c in map(chr, range(0x500)) if packing.LETTERS.fullmatch(c)]
+    signs = ["word" + a + b for a in packing.SIGNS for b in packing.SIGNS + ">"]
+    special = ["word<|endoftext|>", "word<|endoftext|>.", "1<|startoftext|>$ word|>"]
+    texts = [*(f"{c} a{c}b {c}{c}\u03a3 {c}" for c in letters), *letters, *signs, " ".join(signs), *special]
+    found = [np.frombuffer(ids, "<u4").tolist()[:-1] for ids in tokenizer(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_tokens_do_not_depend_on_how_many_texts_are_split_together(monkeypatch, texts):
     from os import environ
 
